@@ -49,6 +49,7 @@ STATE_FIELDS = [
     StructField("sell_seq", IntegerType()),
     StructField("buy_shares", LongType()),
     StructField("buy_seq", IntegerType()),
+    StructField("capital", DoubleType()),
 ]
 
 TRADE_COLUMNS = ["seq", "ts", "action", "price", "shares", "pnl"]
@@ -108,6 +109,7 @@ def _walk(pdf: pd.DataFrame) -> dict:
         "sell_seq": pd.array(sell_seq, dtype="Int32"),
         "buy_shares": pd.array(buy_sh, dtype="Int64"),
         "buy_seq": pd.array(buy_seq, dtype="Int32"),
+        "capital": [float(first["capital"])] * n if n else [],
     }
 
 
@@ -246,14 +248,15 @@ def mark_to_market(trips: DataFrame, last_bars: DataFrame, keys: Sequence[str] =
 class Strategy:
     """A user strategy: indicator columns, then entry, exit and sizing rules.
 
-    ``indicators`` adds columns to a bar table; ``enter`` and ``leave`` are
+    ``indicators(bars, key)`` adds columns to a bar table whose series are
+    keyed by ``key``; ``enter`` and ``leave`` are
     boolean columns over them (NULL counts as false); ``size`` is the share
     of cash spent per entry. ``stop`` and ``take`` are optional fractions of
     the entry price; ``reenter`` allows a new entry on the bar of an exit.
     """
 
     name: str
-    indicators: Callable[[DataFrame], DataFrame]
+    indicators: Callable[..., DataFrame]
     enter: Callable[[], Column]
     leave: Callable[[], Column]
     size: float | Callable[[], Column] = 1.0
@@ -263,8 +266,9 @@ class Strategy:
     reenter: bool = False
     extra: dict = field(default_factory=dict)
 
-    def ledger(self, bars: DataFrame) -> DataFrame:
-        df = self.indicators(bars)
+    def ledger(self, bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+        keys = list(keys)
+        df = self.indicators(bars, keys[0] if len(keys) == 1 else keys)
         size = self.size() if callable(self.size) else self.size
         staged = ledger_input(df, self.enter(), self.leave(), size, self.capital, self.stop, self.take, self.reenter)
-        return run_ledger(staged)
+        return run_ledger(staged, keys)

@@ -32,7 +32,7 @@ def _sharpe(numerator: Column, vol: Column) -> Column:
     return F.when(vol > 0, numerator / vol).otherwise(F.lit(0.0))
 
 
-def ledger_metrics(ledger_equity: DataFrame, capital: float | Column, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+def ledger_metrics(ledger_equity: DataFrame, capital: float | Column | None = None, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Backtest metrics per group from the per-bar ledger with equity and return.
 
     total_return, Sharpe = mean return * 252 / volatility, maximum drawdown
@@ -40,6 +40,8 @@ def ledger_metrics(ledger_equity: DataFrame, capital: float | Column, keys: Sequ
     count and final value.
     """
     keys = list(keys)
+    if capital is None:
+        capital = F.first("capital")
     cap = capital if isinstance(capital, Column) else F.lit(float(capital))
     dd = with_drawdown(ledger_equity, "equity", "drawdown", key=keys)
     agg = dd.groupBy(*keys).agg(

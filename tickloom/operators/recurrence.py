@@ -44,7 +44,7 @@ def linear_scan(
     b: Column,
     c: float,
     index: Column,
-    key: str = "ticker",
+    key: str | list[str] = "ticker",
     ts: str = "ts",
 ) -> DataFrame:
     """Add column ``out`` = y[t] with y[t] = c*y[t-1] + b[t], y[0] = 0.
@@ -52,6 +52,7 @@ def linear_scan(
     ``index`` is the 1-based position of the row in its series (NULL for
     rows outside the series, which get NULL). ``b`` is evaluated per row.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     tag = f"__{out}"
     if c <= 0.0:
         return df.withColumn(out, F.when(index.isNotNull(), b))
@@ -60,12 +61,12 @@ def linear_scan(
     staged = df.withColumn(blk, F.floor((index - 1) / F.lit(size))).withColumn(
         pos, (index - F.col(blk) * F.lit(size)).cast("double")
     ).withColumn(term, F.when(index.isNotNull(), b))
-    in_block = Window.partitionBy(key, blk).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(*keys, blk).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn(
         loc,
         F.pow(F.lit(c), F.col(pos)) * F.sum(F.pow(F.lit(c), -F.col(pos)) * F.col(term)).over(in_block),
     )
-    earlier = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn(
         carry, F.last(F.when(F.col(pos) == float(size), F.col(loc)), ignorenulls=True).over(earlier)
     )
@@ -73,5 +74,6 @@ def linear_scan(
     return staged.withColumn(out, F.when(index.isNotNull(), value)).drop(blk, pos, term, loc, carry)
 
 
-def row_index(key: str = "ticker", ts: str = "ts") -> Column:
-    return F.row_number().over(Window.partitionBy(key).orderBy(ts))
+def row_index(key: str | list[str] = "ticker", ts: str = "ts") -> Column:
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(ts))

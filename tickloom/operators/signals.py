@@ -19,24 +19,32 @@ MULTI_FACTOR_COLUMNS = [
 ]
 
 
-def simple_indicator_set(bars: DataFrame, rsi_n: int = 14, short: int = 20, long: int = 50) -> DataFrame:
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def simple_indicator_set(
+    bars: DataFrame, rsi_n: int = 14, short: int = 20, long: int = 50, key: str | list[str] = "ticker"
+) -> DataFrame:
     """Simple RSI and two moving averages (``sma_20``/``sma_50`` name the short and long one)."""
-    df = ind.with_rsi_simple(bars, rsi_n)
-    df = ind.with_sma(df, short, name="sma_20")
-    df = ind.with_sma(df, long, name="sma_50")
-    return df.select(*SIMPLE_COLUMNS)
+    df = ind.with_rsi_simple(bars, rsi_n, key=key)
+    df = ind.with_sma(df, short, name="sma_20", key=key)
+    df = ind.with_sma(df, long, name="sma_50", key=key)
+    return df.select(*_keys(key), *SIMPLE_COLUMNS[1:])
 
 
-def multi_factor_indicator_set(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+def multi_factor_indicator_set(
+    bars: DataFrame, short: int = 20, long: int = 50, key: str | list[str] = "ticker"
+) -> DataFrame:
     """Wilder RSI, moving averages, ATR, Bollinger bands, rolling VWAP and volatility."""
-    df = ind.with_sma(bars, short, name="sma_20")
-    df = ind.with_sma(df, long, name="sma_50")
-    df = ind.with_bollinger(df)
-    df = ind.with_vwap(df)
-    df = ind.with_volatility(df)
-    df = ind.with_rsi_wilder(df)
-    df = ind.with_atr(df)
-    return df.select(*MULTI_FACTOR_COLUMNS)
+    df = ind.with_sma(bars, short, name="sma_20", key=key)
+    df = ind.with_sma(df, long, name="sma_50", key=key)
+    df = ind.with_bollinger(df, key=key)
+    df = ind.with_vwap(df, key=key)
+    df = ind.with_volatility(df, key=key)
+    df = ind.with_rsi_wilder(df, key=key)
+    df = ind.with_atr(df, key=key)
+    return df.select(*_keys(key), *MULTI_FACTOR_COLUMNS[1:])
 
 
 def rsi_trend_condition(oversold: float = 30.0) -> F.Column:

@@ -33,7 +33,9 @@ def rsi_trend_strategy(
 ) -> lg.Strategy:
     return lg.Strategy(
         name="rsi_trend",
-        indicators=lambda bars: rsi_trend_signal(simple_indicator_set(bars, short=short, long=long), oversold),
+        indicators=lambda bars, key="ticker": rsi_trend_signal(
+            simple_indicator_set(bars, short=short, long=long, key=key), oversold
+        ),
         enter=lambda: F.col("signal") == 1,
         leave=lambda: trend_exit_condition(overbought),
         size=1.0,
@@ -53,8 +55,8 @@ def multi_factor_strategy(
 ) -> lg.Strategy:
     return lg.Strategy(
         name="multi_factor",
-        indicators=lambda bars: multi_factor_signal(
-            multi_factor_indicator_set(bars, short=short, long=long), oversold, overbought
+        indicators=lambda bars, key="ticker": multi_factor_signal(
+            multi_factor_indicator_set(bars, short=short, long=long, key=key), oversold, overbought
         ),
         enter=lambda: F.col("signal") == 1,
         leave=lambda: trend_exit_condition(overbought),
