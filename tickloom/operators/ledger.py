@@ -124,7 +124,7 @@ def run_ledger(signals: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
     key_fields = [f for f in signals.schema.fields if f.name in keys]
     schema = StructType(key_fields + STATE_FIELDS)
 
-    def scan(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def scan(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         state = _walk(pdf)
         out = pd.DataFrame(state)
         for name, value in zip(keys, key):

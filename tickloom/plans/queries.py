@@ -412,12 +412,23 @@ def select_features_anova(spark: SparkSession, root: str) -> DataFrame:
     return fx.select_features(fx.anova_f_scores(rows.filter(F.col("split") == "train")))
 
 
-def _fit_summary(spark: SparkSession, root: str, kind: str) -> tuple:
+# Fitted final models per (application, root): the model queries of one
+# session share a single training run instead of refitting it each time.
+_RUNS: dict = {}
+
+
+def _final_run(spark: SparkSession, root: str):
     from tickloom.models import direction as dm
 
-    prep = dm.prepare(feed_bars(spark, root))
-    model = dm.fit(kind, prep)
-    return prep, model
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _RUNS:
+        _RUNS[key] = dm.train_all(feed_bars(spark, root), with_cv=False)
+    return _RUNS[key]
+
+
+def _fit_summary(spark: SparkSession, root: str, kind: str) -> tuple:
+    run = _final_run(spark, root)
+    return run.prep, run.models[kind]
 
 
 def fit_logistic_direction(spark: SparkSession, root: str) -> DataFrame:
@@ -457,12 +468,6 @@ def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     return dm.cross_validate(dm.prepare(feed_bars(spark, root)))
 
 
-def _final_run(spark: SparkSession, root: str):
-    from tickloom.models import direction as dm
-
-    return dm.train_all(feed_bars(spark, root), with_cv=False)
-
-
 def predict_direction(spark: SparkSession, root: str) -> DataFrame:
     return _final_run(spark, root).predictions.select("model", "ticker", "ts", "probability_up", "prediction")
 
