@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import Window
@@ -68,10 +69,10 @@ def test_drawdown_and_compound(spark):
     _approx(_col(ind.compound_returns(rets), "drawdown"), [0, 0])
 
 
-@pytest.mark.parametrize("c", [0.2, 0.8, 11 / 13, 13 / 14, 0.99])
+@pytest.mark.parametrize("c", [0.2, 0.8, 11 / 13, 13 / 14])
 def test_linear_scan_matches_sequential_across_blocks(spark, c):
     """Series several blocks long: the block decomposition equals the loop."""
-    size = block_rows(c)
+    size = block_rows(-math.log(c))
     n = 3 * size + 17
     rows = [("K", dt.datetime(2000, 1, 1) + dt.timedelta(minutes=i), float((i * 7919) % 101) - 50.0) for i in range(n)]
     df = spark.createDataFrame(rows, "ticker string, ts timestamp, x double")

@@ -30,11 +30,12 @@ def engineer_features(bars: DataFrame, key: str = "ticker", ts: str = "ts") -> D
     df = ind.with_obv(df, key=key, ts=ts)
     df = ind.with_volume_ratio(df, key=key, ts=ts)
     df = ind.with_volatility(df, name="volatility_20d", key=key, ts=ts)
-    df = ind.with_ema(df, 12, key=key, ts=ts)
-    df = ind.with_ema(df, 26, key=key, ts=ts)
-    df = ind.with_macd(df, key=key, ts=ts)
-    df = ind.with_rsi_wilder(df, key=key, ts=ts)
+    # Every plain window over (key, ts) first, then the recurrences, so the
+    # block sorts of the scans are not undone by later time-ordered windows.
+    df = ind.atr_prep(ind.rsi_change(ind.with_row_index(df, key, ts), key=key, ts=ts), key=key, ts=ts)
     df = ind.with_atr(df, key=key, ts=ts)
+    df = ind.with_macd(df, key=key, ts=ts, keep_emas=True)
+    df = ind.with_rsi_wilder(df, key=key, ts=ts)
     return df.select(key, ts, *[F.col(c).cast("double").alias(c) for c in FEATURES], "close")
 
 

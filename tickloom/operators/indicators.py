@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import TRADING_DAYS, before, ratio, running, series_window, trailing
-from tickloom.operators.recurrence import linear_scan, row_index
+from tickloom.operators.recurrence import drop_blocks, linear_scans, row_index
 
 IDX = "__row"
 
 
-def _with_index(df: DataFrame, key: str, ts: str) -> DataFrame:
+def with_row_index(df: DataFrame, key: str, ts: str) -> DataFrame:
     return df if IDX in df.columns else df.withColumn(IDX, row_index(key, ts))
 
 
@@ -124,13 +124,23 @@ def compound_returns(df: DataFrame, ret: str = "return_1d", key: str = "ticker",
 def with_ema(df: DataFrame, n: int, price: str = "close", name: str | None = None, key: str = "ticker", ts: str = "ts") -> DataFrame:
     """EMA seeded with the first value, a = 2 / (n + 1); NULL before row n."""
     name = name or f"ema_{n}"
-    df = _with_index(df, key, ts)
-    a = 2.0 / (n + 1)
-    idx = F.col(IDX)
-    b = F.when(idx == 1, F.col(price)).otherwise(F.lit(a) * F.col(price))
+    df = with_row_index(df, key, ts)
     raw = f"__{name}_y"
-    df = linear_scan(df, raw, b, 1.0 - a, idx, key, ts)
-    return df.withColumn(name, F.when(idx >= n, F.col(raw))).drop(raw)
+    df = linear_scans(df, [(raw, _ema_term(n, price), 1.0 - 2.0 / (n + 1))], IDX, key, ts)
+    return df.withColumn(name, F.when(F.col(IDX) >= n, F.col(raw))).drop(raw)
+
+
+def _ema_term(n: int, price: str) -> Column:
+    a = 2.0 / (n + 1)
+    return F.when(F.col(IDX) == 1, F.col(price)).otherwise(F.lit(a) * F.col(price))
+
+
+def rsi_change(df: DataFrame, name: str = "rsi", price: str = "close", key: str = "ticker", ts: str = "ts") -> DataFrame:
+    """The close-to-close change the Wilder RSI smooths (0 on the first row)."""
+    d = f"__{name}_d"
+    if d in df.columns:
+        return df
+    return df.withColumn(d, F.coalesce(F.col(price) - F.lag(price, 1).over(series_window(key, ts)), F.lit(0.0)))
 
 
 def with_rsi_wilder(df: DataFrame, n: int = 14, price: str = "close", name: str = "rsi", key: str = "ticker", ts: str = "ts") -> DataFrame:
@@ -138,29 +148,24 @@ def with_rsi_wilder(df: DataFrame, n: int = 14, price: str = "close", name: str
 
     100 whenever the smoothed loss is 0, a flat series included.
     """
-    df = _with_index(df, key, ts)
+    df = rsi_change(with_row_index(df, key, ts), name, price, key, ts)
     a = 1.0 / n
-    idx = F.col(IDX)
-    d = f"__{name}_d"
-    df = df.withColumn(d, F.coalesce(F.col(price) - F.lag(price, 1).over(series_window(key, ts)), F.lit(0.0)))
+    d = F.col(f"__{name}_d")
     gain, loss = f"__{name}_g", f"__{name}_l"
-    df = linear_scan(df, gain, F.lit(a) * F.greatest(F.col(d), F.lit(0.0)), 1.0 - a, idx, key, ts)
-    df = linear_scan(df, loss, F.lit(a) * F.greatest(-F.col(d), F.lit(0.0)), 1.0 - a, idx, key, ts)
+    specs = [(gain, F.lit(a) * F.greatest(d, F.lit(0.0)), 1.0 - a), (loss, F.lit(a) * F.greatest(-d, F.lit(0.0)), 1.0 - a)]
+    df = linear_scans(df, specs, IDX, key, ts)
     rsi = F.when(F.col(loss) == 0, F.lit(100.0)).otherwise(
         F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio(F.col(gain), F.col(loss)))
     )
-    return df.withColumn(name, F.when(idx >= n, rsi)).drop(d, gain, loss)
+    return df.withColumn(name, F.when(F.col(IDX) >= n, rsi)).drop(f"__{name}_d", gain, loss)
 
 
-def with_atr(df: DataFrame, n: int = 14, name: str = "atr", key: str = "ticker", ts: str = "ts") -> DataFrame:
-    """Average true range with Wilder smoothing over the bars that have high and low.
-
-    Rows 1 to n-1 of that series are 0, row n is the mean of the first n true
-    ranges, then (n-1) * previous + true range, over n. Bars without high or
-    low are outside the series and get NULL.
-    """
+def atr_prep(df: DataFrame, n: int = 14, name: str = "atr", key: str = "ticker", ts: str = "ts") -> DataFrame:
+    """Per-row inputs of the ATR: series position, true range and its running sum."""
+    if f"__{name}_s" in df.columns:
+        return df
     valid = F.col("high").isNotNull() & F.col("low").isNotNull()
-    s, pc, tr, tot, y = (f"__{name}_{x}" for x in ("s", "pc", "tr", "tot", "y"))
+    s, pc, tr, tot = (f"__{name}_{x}" for x in ("s", "pc", "tr", "tot"))
     df = df.withColumn(s, F.sum(F.when(valid, 1).otherwise(0)).over(running(key, ts))).withColumn(
         pc, F.last(F.when(valid, F.col("close")), ignorenulls=True).over(before(key, ts))
     )
@@ -170,34 +175,64 @@ def with_atr(df: DataFrame, n: int = 14, name: str = "atr", key: str = "ticker",
     )
     df = df.withColumn(tr, F.when(valid, true_range))
     df = df.withColumn(tot, F.sum(tr).over(running(key, ts)))
+    return df.withColumn(f"__{name}_i", F.when(valid, F.col(s)))
+
+
+def with_atr(df: DataFrame, n: int = 14, name: str = "atr", key: str = "ticker", ts: str = "ts") -> DataFrame:
+    """Average true range with Wilder smoothing over the bars that have high and low.
+
+    Rows 1 to n-1 of that series are 0, row n is the mean of the first n true
+    ranges, then (n-1) * previous + true range, over n. Bars without high or
+    low are outside the series and get NULL.
+    """
+    df = atr_prep(df, n, name, key, ts)
+    s, tr, tot, idx, y = (f"__{name}_{x}" for x in ("s", "tr", "tot", "i", "y"))
     step = (
         F.when(F.col(s) < n, F.lit(0.0))
         .when(F.col(s) == n, F.col(tot) / float(n))
         .otherwise(F.col(tr) / float(n))
     )
-    index = F.when(valid, F.col(s))
-    df = linear_scan(df, y, step, (n - 1.0) / n, index, key, ts)
-    atr = F.when(valid, F.when(F.col(s) < n, F.lit(0.0)).otherwise(F.col(y)))
-    return df.withColumn(name, atr).drop(s, pc, tr, tot, y)
-
-
-def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price: str = "close", key: str = "ticker", ts: str = "ts") -> DataFrame:
-    """MACD = EMA(fast) - EMA(slow) from row ``slow``; its EMA(signal) seeded there."""
-    df = _with_index(df, key, ts)
+    df = linear_scans(df, [(y, step, (n - 1.0) / n)], idx, key, ts)
+    atr = F.when(F.col(idx).isNotNull(), F.when(F.col(s) < n, F.lit(0.0)).otherwise(F.col(y)))
+    df = df.withColumn(name, atr)
+    return drop_blocks(df).drop(s, f"__{name}_pc", tr, tot, idx, y)
+
+
+def with_macd(
+    df: DataFrame,
+    fast: int = 12,
+    slow: int = 26,
+    signal: int = 9,
+    price: str = "close",
+    key: str = "ticker",
+    ts: str = "ts",
+    keep_emas: bool = False,
+) -> DataFrame:
+    """MACD = EMA(fast) - EMA(slow) from row ``slow``; its EMA(signal) seeded there.
+
+    The signal recurrence runs on the same row blocks as the averages: it is 0
+    before row ``slow`` and starts from the first MACD value. With
+    ``keep_emas`` the two averages are kept as ``ema_{fast}``/``ema_{slow}``.
+    """
+    df = with_row_index(df, key, ts)
     idx = F.col(IDX)
     ef, es = "__macd_f", "__macd_s"
-    for n, out in ((fast, ef), (slow, es)):
-        a = 2.0 / (n + 1)
-        b = F.when(idx == 1, F.col(price)).otherwise(F.lit(a) * F.col(price))
-        df = linear_scan(df, out, b, 1.0 - a, idx, key, ts)
+    df = linear_scans(
+        df, [(ef, _ema_term(fast, price), 1.0 - 2.0 / (fast + 1)), (es, _ema_term(slow, price), 1.0 - 2.0 / (slow + 1))],
+        IDX, key, ts,
+    )
     start = max(fast, slow)
     df = df.withColumn("macd", F.when(idx >= start, F.col(ef) - F.col(es)))
     a = 2.0 / (signal + 1)
-    s = idx - (start - 1)
-    b = F.when(s == 1, F.col("macd")).otherwise(F.lit(a) * F.col("macd"))
-    df = linear_scan(df, "__macd_y", b, 1.0 - a, F.when(s >= 1, s), key, ts)
-    return df.withColumn("macd_signal", F.when(s >= signal, F.col("__macd_y"))).drop(ef, es, "__macd_y")
+    b = F.when(idx < start, F.lit(0.0)).when(idx == start, F.col("macd")).otherwise(F.lit(a) * F.col("macd"))
+    df = linear_scans(df, [("__macd_y", b, 1.0 - a)], IDX, key, ts)
+    df = df.withColumn("macd_signal", F.when(idx >= start + signal - 1, F.col("__macd_y")))
+    if keep_emas:
+        df = df.withColumn(f"ema_{fast}", F.when(idx >= fast, F.col(ef))).withColumn(
+            f"ema_{slow}", F.when(idx >= slow, F.col(es))
+        )
+    return df.drop(ef, es, "__macd_y")
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(IDX)
+    return drop_blocks(df).drop(IDX)

@@ -42,8 +42,9 @@ def multi_factor_indicator_set(
     df = ind.with_bollinger(df, key=key)
     df = ind.with_vwap(df, key=key)
     df = ind.with_volatility(df, key=key)
-    df = ind.with_rsi_wilder(df, key=key)
+    df = ind.atr_prep(ind.rsi_change(ind.with_row_index(df, key, "ts"), key=key), key=key)
     df = ind.with_atr(df, key=key)
+    df = ind.with_rsi_wilder(df, key=key)
     return df.select(*_keys(key), *MULTI_FACTOR_COLUMNS[1:])
 
 
