@@ -113,7 +113,7 @@ def ledger(close, enter, leave, capital, size, stop=None, take=None, reenter=Fal
                 actions.append((i, "SELL", shares, shares * (p - entry)))
                 cash += shares * p
                 shares, sold = 0, True
-        if shares == 0 and enter[i] and (reenter or not sold):
+        if shares == 0 and enter[i] and (reenter or not sold) and p > 0:
             q = math.floor(cash * size / p)
             if q > 0:
                 actions.append((i, "BUY", q, None))

@@ -156,3 +156,29 @@ def test_symbols_do_not_affect_each_other(spark, sf001):
     alone = lg.trades(rsi_trend_strategy().ledger(bars.filter(F.col("ticker") == one)))
     together = lg.trades(rsi_trend_strategy().ledger(bars)).filter(F.col("ticker") == one)
     assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_vectorised_walk_equals_loop(seed):
+    """Random flags, prices, stops and targets: the jump-based walk equals the loop."""
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(seed)
+    n = 400
+    close = np.round(100 * np.exp(np.cumsum(rng.normal(0, 0.03, n))), 2)
+    close[rng.integers(0, n, 3)] = 0.0
+    enter = rng.random(n) < 0.08
+    leave = rng.random(n) < 0.05
+    stop = [None, 0.05][seed % 2]
+    take = [None, 0.1][(seed // 2) % 2]
+    reenter = bool(seed % 3)
+    ts = pd.date_range("2020-01-01", periods=n).to_numpy()
+    nan = float("nan")
+    got = lg.walk(ts, close, enter, leave, np.full(n, 0.5), 10_000.0, nan if stop is None else stop, nan if take is None else take, reenter)
+    actions, state = bf.ledger(list(close), list(enter), list(leave), 10_000.0, 0.5, stop, take, reenter)
+    assert list(got["position"]) == [s[1] for s in state]
+    assert all(bf.close_enough(a, b[0], 1e-9) for a, b in zip(got["cash"], state))
+    sells = [(i, sh) for i, act, sh, _ in actions if act == "SELL"]
+    values, missing = got["sell_shares"]
+    assert [(i, int(values[i])) for i in range(n) if not missing[i]] == sells

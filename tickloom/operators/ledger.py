@@ -10,8 +10,10 @@ indicator windows already made, so it adds no shuffle. A group is one
 ticker's bars for one strategy: one row per trading day, bounded by the
 calendar rather than by the size of the data.
 
-The scan emits one row per bar (state after the bar's actions). Trades,
-equity curves and metrics are all projections of that one table.
+The scan emits one row per bar (state after the bar's actions), with the
+equity, its one-bar return and drawdown from the running peak, which need
+the same time order. Trades, equity curves and metrics are all projections
+or plain aggregates of that one table.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ import math
 from dataclasses import dataclass, field
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -50,88 +54,167 @@ STATE_FIELDS = [
     StructField("buy_shares", LongType()),
     StructField("buy_seq", IntegerType()),
     StructField("capital", DoubleType()),
+    StructField("equity", DoubleType()),
+    StructField("ret", DoubleType()),
+    StructField("drawdown", DoubleType()),
 ]
 
 TRADE_COLUMNS = ["seq", "ts", "action", "price", "shares", "pnl"]
 
 
-def _walk(pdf: pd.DataFrame) -> dict:
-    """Walk one series in time order; state is (cash, shares, entry price)."""
-    pdf = pdf.sort_values("ts", kind="stable")
-    n = len(pdf)
-    close = pdf["close"].to_numpy(dtype=float).tolist()
-    enter = pdf["enter"].to_numpy(dtype=bool).tolist()
-    leave = pdf["leave"].to_numpy(dtype=bool).tolist()
-    size = pdf["size"].to_numpy(dtype=float).tolist()
-    first = pdf.iloc[0] if n else None
-    cash = float(first["capital"]) if n else 0.0
-    stop = first["stop"] if n else None
-    take = first["take"] if n else None
-    low = None if stop is None or pd.isna(stop) else 1.0 - float(stop)
-    high = None if take is None or pd.isna(take) else 1.0 + float(take)
-    reenter = bool(first["reenter"]) if n else False
-
-    cash_out, pos_out, entry_out = [0.0] * n, [0] * n, [None] * n
-    sell_sh, sell_pnl, sell_seq = [None] * n, [None] * n, [None] * n
-    buy_sh, buy_seq = [None] * n, [None] * n
-    shares, entry, seq = 0, 0.0, 0
-    for i in range(n):
-        price = close[i]
-        sold = False
-        if shares > 0:
-            out = leave[i]
-            if not out and low is not None:
-                out = price < entry * low
-            if not out and high is not None:
-                out = price > entry * high
-            if out:
-                seq += 1
-                sell_sh[i], sell_pnl[i], sell_seq[i] = shares, shares * (price - entry), seq
-                cash += shares * price
-                shares, sold = 0, True
-        if shares == 0 and enter[i] and (reenter or not sold) and price > 0:
-            qty = math.floor(cash * size[i] / price)
-            if qty > 0:
-                seq += 1
-                buy_sh[i], buy_seq[i] = qty, seq
-                cash -= qty * price
-                shares, entry = qty, price
-        cash_out[i], pos_out[i] = cash, shares
-        entry_out[i] = entry if shares > 0 else None
+def _next_true(flags: np.ndarray) -> np.ndarray:
+    """For each row, the first row at or after it where ``flags`` holds (n if none)."""
+    n = len(flags)
+    idx = np.where(flags, np.arange(n), n)
+    return np.minimum.accumulate(idx[::-1])[::-1] if n else idx
+
+
+def walk(ts, close, enter, leave, size, capital, stop, take, reenter) -> dict:
+    """Walk one series in time order; state is (cash, shares, entry price).
+
+    Inputs are NumPy arrays sorted by time plus the group's constants. The
+    walk jumps from action to action: the next possible entry and the next
+    stateless exit are looked up in precomputed arrays, and only the bars of
+    a holding period are scanned for the stop and the target, so the work is
+    linear in the bars plus a constant per trade. Returns NumPy arrays; the
+    per-action ones come with a mask of bars without that action.
+    """
+    n = len(close)
+    enter = enter & (close > 0)
+    low = None if stop is None or math.isnan(stop) else 1.0 - float(stop)
+    high = None if take is None or math.isnan(take) else 1.0 + float(take)
+    next_enter, next_leave = _next_true(enter), _next_true(leave)
+    sell_sh = np.zeros(n, dtype=np.int64)
+    sell_pnl = np.zeros(n)
+    sell_seq = np.zeros(n, dtype=np.int32)
+    buy_sh = np.zeros(n, dtype=np.int64)
+    buy_seq = np.zeros(n, dtype=np.int32)
+    sold_at = np.zeros(n, dtype=bool)
+    bought_at = np.zeros(n, dtype=bool)
+    marks = []  # (bar, cash, shares, entry) after the bar's actions
+    cash, shares, entry, seq, pos = capital, 0, 0.0, 0, 0
+    while pos < n:
+        if shares == 0:
+            j = int(next_enter[pos])
+            if j >= n:
+                break
+            qty = math.floor(cash * size[j] / close[j])
+            if qty <= 0:
+                pos = j + 1
+                continue
+            seq += 1
+            bought_at[j], buy_sh[j], buy_seq[j] = True, qty, seq
+            cash -= qty * close[j]
+            shares, entry = qty, float(close[j])
+            marks.append((j, cash, shares, entry))
+            pos = j + 1
+        else:
+            last = int(next_leave[pos])
+            exit_at = last if last < n else None
+            if low is not None or high is not None:
+                seg = close[pos : min(last, n - 1) + 1]
+                hit = np.zeros(len(seg), dtype=bool)
+                if low is not None:
+                    hit |= seg < entry * low
+                if high is not None:
+                    hit |= seg > entry * high
+                found = np.flatnonzero(hit)
+                if len(found):
+                    exit_at = pos + int(found[0])
+            if exit_at is None:
+                break
+            j = exit_at
+            seq += 1
+            sold_at[j], sell_sh[j], sell_pnl[j], sell_seq[j] = True, shares, shares * (float(close[j]) - entry), seq
+            cash += shares * close[j]
+            shares = 0
+            marks.append((j, cash, shares, entry))
+            pos = j if reenter else j + 1
+
+    cash_out = np.full(n, capital)
+    pos_out = np.zeros(n, dtype=np.int64)
+    entry_out = np.zeros(n)
+    holding = np.zeros(n, dtype=bool)
+    if marks:
+        at = np.full(n, -1)
+        at[[m[0] for m in marks]] = np.arange(len(marks))
+        last_mark = np.maximum.accumulate(at)
+        has = last_mark >= 0
+        idx = last_mark[has]
+        cash_out[has] = np.array([m[1] for m in marks])[idx]
+        pos_out[has] = np.array([m[2] for m in marks], dtype=np.int64)[idx]
+        entry_out[has] = np.array([m[3] for m in marks])[idx]
+        holding = pos_out > 0
     return {
-        "ts": pdf["ts"].to_numpy(),
-        "close": close,
         "cash": cash_out,
-        "position": pd.array(pos_out, dtype="Int64"),
-        "entry_price": pd.array(entry_out, dtype="Float64"),
-        "sell_shares": pd.array(sell_sh, dtype="Int64"),
-        "sell_pnl": pd.array(sell_pnl, dtype="Float64"),
-        "sell_seq": pd.array(sell_seq, dtype="Int32"),
-        "buy_shares": pd.array(buy_sh, dtype="Int64"),
-        "buy_seq": pd.array(buy_seq, dtype="Int32"),
-        "capital": [float(first["capital"])] * n if n else [],
+        "position": pos_out,
+        "entry_price": (entry_out, ~holding),
+        "sell_shares": (sell_sh, ~sold_at),
+        "sell_pnl": (sell_pnl, ~sold_at),
+        "sell_seq": (sell_seq, ~sold_at),
+        "buy_shares": (buy_sh, ~bought_at),
+        "buy_seq": (buy_seq, ~bought_at),
     }
 
 
+def _scan_table(table: pa.Table, keys: list[str]) -> pa.Table:
+    """One group as an Arrow table in, its per-bar ledger state out."""
+    n = table.num_rows
+    if n == 0:
+        return pa.table({})
+    order = pc.sort_indices(table, sort_keys=[("ts", "ascending")])
+    t = table.take(order)
+
+    def col(name, dtype):
+        return t.column(name).to_numpy(zero_copy_only=False).astype(dtype)
+
+    def const(name):
+        v = t.column(name)[0].as_py()
+        return float("nan") if v is None else v
+
+    close = col("close", float)
+    state = walk(
+        col("ts", "datetime64[us]"), close, col("enter", bool), col("leave", bool), col("size", float),
+        float(const("capital")), const("stop"), const("take"), bool(const("reenter")),
+    )
+    out = {k: t.column(k) for k in keys}
+    out["ts"] = t.column("ts")
+    out["close"] = pa.array(close, pa.float64())
+    out["cash"] = pa.array(state["cash"], pa.float64())
+    out["position"] = pa.array(state["position"], pa.int64())
+    types = {"entry_price": pa.float64(), "sell_shares": pa.int64(), "sell_pnl": pa.float64(),
+             "sell_seq": pa.int32(), "buy_shares": pa.int64(), "buy_seq": pa.int32()}
+    for name, typ in types.items():
+        values, mask = state[name]
+        out[name] = pa.array(values, typ, mask=mask)
+    out["capital"] = pa.array(np.full(n, float(const("capital"))), pa.float64())
+    equity = state["cash"] + state["position"] * close
+    prev = np.concatenate([[np.nan], equity[:-1]])
+    ret = np.divide(equity, prev, out=np.full(n, np.nan), where=(prev != 0) & ~np.isnan(prev)) - 1.0
+    peak = np.maximum.accumulate(equity)
+    drawdown = np.divide(equity - peak, peak, out=np.full(n, np.nan), where=peak != 0)
+    out["equity"] = pa.array(equity, pa.float64())
+    out["ret"] = pa.array(ret, pa.float64(), mask=np.isnan(ret))
+    out["drawdown"] = pa.array(drawdown, pa.float64(), mask=np.isnan(drawdown))
+    return pa.table(out)
+
+
 def run_ledger(signals: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Per-bar ledger state for each group of ``keys``.
 
     ``signals`` needs the columns of :data:`SCAN_INPUT` (see
     :func:`ledger_input`). Output: the keys, then ``ts, close, cash,
-    position, entry_price`` and the bar's SELL and BUY, if any.
+    position, entry_price`` and the bar's SELL and BUY, if any. Groups go to
+    the scan as Arrow tables, so no pandas frame is built per group.
     """
     keys = list(keys)
     key_fields = [f for f in signals.schema.fields if f.name in keys]
     schema = StructType(key_fields + STATE_FIELDS)
 
-    def scan(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        state = _walk(pdf)
-        out = pd.DataFrame(state)
-        for name, value in zip(keys, key):
-            out.insert(keys.index(name), name, value)
-        return out
+    def scan(table: pa.Table) -> pa.Table:
+        return _scan_table(table, keys)
 
-    return signals.select(*keys, *SCAN_INPUT).groupBy(*keys).applyInPandas(scan, schema)
+    return signals.select(*keys, *SCAN_INPUT).groupBy(*keys).applyInArrow(scan, schema)
 
 
 def ledger_input(

@@ -43,7 +43,7 @@ def ledger_metrics(ledger_equity: DataFrame, capital: float | Column | None = No
     if capital is None:
         capital = F.first("capital")
     cap = capital if isinstance(capital, Column) else F.lit(float(capital))
-    dd = with_drawdown(ledger_equity, "equity", "drawdown", key=keys)
+    dd = ledger_equity if "drawdown" in ledger_equity.columns else with_drawdown(ledger_equity, "equity", "drawdown", key=keys)
     agg = dd.groupBy(*keys).agg(
         F.max_by("equity", "ts").alias("final_value"),
         F.avg("ret").alias("mean_ret"),
@@ -69,7 +69,7 @@ def ledger_metrics(ledger_equity: DataFrame, capital: float | Column | None = No
 def equity_metrics(ledger_equity: DataFrame, capital: float, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Strategy performance with annualised return; tickers under 2 bars have no row."""
     keys = list(keys)
-    dd = with_drawdown(ledger_equity, "equity", "drawdown", key=keys)
+    dd = ledger_equity if "drawdown" in ledger_equity.columns else with_drawdown(ledger_equity, "equity", "drawdown", key=keys)
     agg = dd.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_bars"),
         F.count("ret").alias("n"),

@@ -190,12 +190,7 @@ def _sweep_chunk(ind_bars: DataFrame, params: DataFrame, lengths: Sequence[int])
         reenter=F.col("kind") == "multi_factor",
     )
     keys = ("strategy_id", "ticker")
-    state = lg.run_ledger(staged, keys)
-    eq = state.withColumn("equity", F.col("cash") + F.col("position") * F.col("close"))
-    from tickloom.functions.columns import ratio, series_window
-
-    eq = eq.withColumn("ret", ratio(F.col("equity"), F.lag("equity", 1).over(series_window(list(keys), "ts"))) - 1)
-    return mt.ledger_metrics(eq, None, keys)
+    return mt.ledger_metrics(lg.run_ledger(staged, keys), None, keys)
 
 
 def strategy_parameter_sweep(spark: SparkSession, bars: DataFrame, params: DataFrame) -> DataFrame:

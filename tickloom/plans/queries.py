@@ -195,8 +195,8 @@ def equity_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drawdown_series(spark: SparkSession, root: str) -> DataFrame:
-    eq = with_equity(risk_ledger(spark, root))
-    return ind.with_drawdown(eq).select("ticker", "ts", "equity", "drawdown")
+    """Equity drawdown from its running peak; the ledger scan computes it in time order."""
+    return with_equity(risk_ledger(spark, root)).select("ticker", "ts", "equity", "drawdown")
 
 
 ROUND_TRIP_COLUMNS = [

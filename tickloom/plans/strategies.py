@@ -72,6 +72,8 @@ def with_equity(ledger: DataFrame) -> DataFrame:
     """The per-bar ledger with equity and one-bar equity return added."""
     from tickloom.functions.columns import ratio, series_window
 
+    if "equity" in ledger.columns and "ret" in ledger.columns:
+        return ledger
     eq = ledger.withColumn("equity", F.col("cash") + F.col("position") * F.col("close"))
     return eq.withColumn("ret", ratio(F.col("equity"), F.lag("equity", 1).over(series_window("ticker", "ts"))) - 1)
 
