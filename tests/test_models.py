@@ -113,3 +113,13 @@ def test_saved_model_predicts_the_same(spark, prep):
     assert joined.count() == before.count()
     assert joined.filter(F.abs(F.col("probability_up") - F.col("p2")) > 1e-12).count() == 0
     assert meta.first().features == prep.features
+
+
+def test_auc_matches_pairwise_count_on_many_scores(spark):
+    rng = np.random.default_rng(3)
+    p = np.round(rng.random(500), 3)
+    y = (rng.random(500) < p).astype(int)
+    df = spark.createDataFrame([("m", float(a), int(b)) for a, b in zip(p, y)], "model string, probability_up double, label int")
+    pos, neg = p[y == 1], p[y == 0]
+    want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    assert dm.auc(df).first().auc == pytest.approx(want)
