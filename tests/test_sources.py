@@ -117,6 +117,7 @@ def test_write_bars_replaces_only_fetched_tickers(spark, sf0001):
 
 
 def test_prints_dedupe_and_bars(spark):
+    # Made-up prints: a redelivered copy, a tie on ts, a cancelled and a zero-price print.
     t = dt.datetime(2025, 12, 1, 4, 0, 10)
     rows = [
         (1, "Q", t, 10.0, 5, "XA-LIT", None, t),
@@ -163,6 +164,7 @@ def test_return_quantiles_within_rank_tolerance(spark, sf001):
 
 
 def test_trade_log_typing(spark):
+    # Made-up sheet rows, with a thousands separator and junk cells on purpose.
     rows = [
         (1, 1, dt.datetime(2024, 1, 1), "A", "2024-01-02", " BUY ", "10", "5.00", ""),
         (2, 1, dt.datetime(2024, 1, 1), "A", "2024-01-03", "SELL", "10", "6.00", " 1,234.50 "),

@@ -1,4 +1,4 @@
-"""Reference SQL of queries whose result plain window SQL can state.
+"""SQL stating the expected rows of queries that plain window SQL can express.
 
 Each ``NAME.sql`` computes the same rows as the query of that name, over the
 landed tables registered as views under their own names. The tests run them
@@ -12,5 +12,5 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
