@@ -5,7 +5,7 @@ share counts on truncated cash) and independent across tickers. Everything
 stateless is evaluated first as Spark columns; the keyed scan receives only
 ``ts``, ``close``, an entry flag, a stateless exit flag, the size fraction
 and the per-group constants, and walks one series of daily bars in order.
-The scan runs as ``groupBy(keys).applyInPandas`` on the exchange the
+The scan runs as ``groupBy(keys).applyInArrow`` on the exchange the
 indicator windows already made, so it adds no shuffle. A group is one
 ticker's bars for one strategy: one row per trading day, bounded by the
 calendar rather than by the size of the data.
