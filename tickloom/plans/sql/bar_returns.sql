@@ -2,10 +2,10 @@
 WITH bars AS (
   SELECT ticker, ts, open, high, low, close, volume FROM (
     SELECT ticker, ts,
-           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           CASE WHEN CAST(open AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE open END AS open,
+           CASE WHEN CAST(high AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE high END AS high,
+           CASE WHEN CAST(low AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE low END AS low,
+           CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close,
            volume,
            row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC, fetch_id DESC) AS rn
     FROM daily_bars) d
