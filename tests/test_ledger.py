@@ -182,3 +182,38 @@ def test_vectorised_walk_equals_loop(seed):
     sells = [(i, sh) for i, act, sh, _ in actions if act == "SELL"]
     values, missing = got["sell_shares"]
     assert [(i, int(values[i])) for i in range(n) if not missing[i]] == sells
+
+
+def test_portfolio_equity_sums_latest_equity_per_day(spark):
+    rows = [
+        ("A", dt.datetime(2024, 1, 1), 100.0), ("A", dt.datetime(2024, 1, 3), 110.0),
+        ("B", dt.datetime(2024, 1, 2), 90.0), ("B", dt.datetime(2024, 1, 3), 95.0),
+    ]
+    eq = spark.createDataFrame(rows, "ticker string, ts timestamp, equity double")
+    got = [(r.ts.day, r.equity) for r in mt.portfolio_equity(eq, 100.0).orderBy("ts").collect()]
+    assert got == [(1, 200.0), (2, 190.0), (3, 205.0)]
+
+
+def test_return_metrics_hand_series(spark):
+    import numpy as np
+
+    r = [0.01, -0.02, 0.0, 0.03, -0.01]
+    rows = [("A", dt.datetime(2024, 1, i + 1), v) for i, v in enumerate(r)] + [("A", dt.datetime(2024, 2, 1), None)]
+    df = spark.createDataFrame(rows, "ticker string, ts timestamp, ret double")
+    m = mt.return_metrics(df).first()
+    x = np.array(r)
+    growth = np.cumprod(1 + x)
+    peak = np.maximum.accumulate(growth)
+    vol = x.std(ddof=1) * math.sqrt(252)
+    annual = (1 + x.mean()) ** 252 - 1
+    assert m.total_return == pytest.approx(growth[-1] - 1)
+    assert m.annualized_return == pytest.approx(annual)
+    assert m.volatility == pytest.approx(vol)
+    assert m.sharpe == pytest.approx(annual / vol)
+    assert m.max_drawdown == pytest.approx(((growth - peak) / peak).min())
+    assert (m.win_rate, m.avg_win, m.avg_loss) == (pytest.approx(0.4), pytest.approx(0.02), pytest.approx(-0.015))
+    pooled = mt.pooled_return_metrics(df.union(df.withColumn("ticker", F.lit("B")))).first()
+    both = np.concatenate([x, x])
+    g2 = np.cumprod(1 + both)
+    assert pooled.max_drawdown == pytest.approx(((g2 - np.maximum.accumulate(g2)) / np.maximum.accumulate(g2)).min())
+    assert pooled.total_return == pytest.approx(g2[-1] - 1)

@@ -169,20 +169,24 @@ def pooled_return_metrics(returns: DataFrame, r: str = "ret", key: str = "ticker
 def portfolio_equity(equity: DataFrame, capital: float, key: str = "ticker", ts: str = "ts") -> DataFrame:
     """Daily portfolio equity: every ticker's latest equity at or before each day.
 
-    Each bar contributes its change of equity; the portfolio level on a day is
-    the starting capital of all tickers plus the running sum of the daily
-    changes, so only one row per day crosses into the final ordering.
+    Each bar contributes its change of equity (the first bar of a ticker its
+    change from the starting capital); the portfolio level on a day is the
+    starting capital of all tickers plus the running sum of those changes.
+    Only one row per day reaches the final, calendar-sized ordering, and the
+    ticker count comes from the same pass.
     """
     w = Window.partitionBy(key).orderBy(ts)
+    prev = F.lag("equity", 1).over(w)
     delta = equity.select(
-        key, ts, (F.col("equity") - F.coalesce(F.lag("equity", 1).over(w), F.lit(float(capital)))).alias("delta")
+        ts,
+        (F.col("equity") - F.coalesce(prev, F.lit(float(capital)))).alias("delta"),
+        prev.isNull().cast("long").alias("starts"),
     )
-    n_keys = equity.select(key).distinct().count()
-    daily = delta.groupBy(ts).agg(F.sum("delta").alias("delta"))
+    daily = delta.groupBy(ts).agg(F.sum("delta").alias("delta"), F.sum("starts").alias("starts"))
     day_order = Window.orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        ts, (F.lit(float(capital) * n_keys) + F.sum("delta").over(day_order)).alias("equity")
-    )
+    all_days = Window.orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = F.sum("starts").over(all_days) * F.lit(float(capital))
+    return daily.select(ts, (base + F.sum("delta").over(day_order)).alias("equity"))
 
 
 def portfolio_return_metrics(equity: DataFrame, capital: float, key: str = "ticker", ts: str = "ts") -> DataFrame:
