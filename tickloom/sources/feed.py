@@ -2,9 +2,10 @@
 
 The feed re-sends and revises bars, so a bar is the *latest delivery* of its
 ``(ticker, ts)``: greatest ``fetched_at``, then greatest ``fetch_id``. The
-deduplication is a hash aggregate with ``max_by``, planned after one
-exchange on ``ticker``; every per-ticker window downstream reuses that
-exchange instead of shuffling again.
+deduplication is a ``max_by`` aggregate on ``(ticker, ts)`` with a map-side
+partial step, so any number of copies of one bar collapse before the shuffle
+and no ticker's deliveries meet in one task. The per-ticker windows
+downstream then exchange the deduplicated bars, one row per ticker and day.
 """
 
 from __future__ import annotations
@@ -34,11 +35,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     """
     value = F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume", "fetched_at", "fetch_id"]])
     order = F.struct("fetched_at", "fetch_id")
-    latest = (
-        feed.repartition("ticker")
-        .groupBy("ticker", "ts")
-        .agg(F.max_by(value, order).alias("d"))
-    )
+    latest = feed.groupBy("ticker", "ts").agg(F.max_by(value, order).alias("d"))
     out = latest.select(
         "ticker",
         "ts",
@@ -138,16 +135,15 @@ def latest_bar(bars: DataFrame) -> DataFrame:
 def bar_feed_quality(feed: DataFrame, late_days: int = 7, quarantine_path: str | None = None) -> DataFrame:
     """Per-ticker delivery statistics, with bad latest deliveries quarantined.
 
-    Two aggregations, per bar and then per ticker, share one exchange on
-    ``ticker``. Revisions are counted with a distinct count of the delivered
-    values, where Spark's grouping treats NaN as equal to NaN and NULL as
-    equal to NULL.
+    A per-bar aggregation (partial on the map side, so repeated copies
+    collapse early) feeds a per-ticker one over one row per bar. Revisions
+    are counted with a distinct count of the delivered values, where Spark's
+    grouping treats NaN as equal to NaN and NULL as equal to NULL.
     """
     values = F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume"]])
     order = F.struct("fetched_at", "fetch_id")
     per_bar = (
-        feed.repartition("ticker")
-        .groupBy("ticker", "ts")
+        feed.groupBy("ticker", "ts")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(values).alias("n_versions"),
