@@ -7,7 +7,6 @@ reuse and independent of the lineage that produced it.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +19,7 @@ from tickloom.operators import metrics as mt
 from tickloom.operators.signals import rsi_trend_signal, simple_indicator_set
 from tickloom.plans.strategies import (
     ALL_IN_CASH,
-    EQUITY_COLUMNS,
     RISK_CAPITAL,
-    all_in_ledger,
     risk_managed_ledger,
     rsi_trend_strategy,
     with_equity,

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.models import direction as dm
+from tickloom.models import features as fx
 from tickloom.operators import indicators as ind
 from tickloom.operators import ledger as lg
 from tickloom.operators import metrics as mt
+from tickloom.operators import resample as rs
 from tickloom.operators.signals import (
     multi_factor_indicator_set,
     multi_factor_signal,
@@ -29,9 +32,12 @@ from tickloom.plans.strategies import (
     risk_managed_ledger,
     with_equity,
 )
-from tickloom.session import read_table
+from tickloom.plans import jobs
+from tickloom.session import read_table, scratch_path
 from tickloom.sources import bar_files as bf
 from tickloom.sources import feed as fd
+from tickloom.sources import prints as pr
+from tickloom.sources import trade_log as tl
 
 
 # --- bars -----------------------------------------------------------------
@@ -250,58 +256,41 @@ def net_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the feed as a ticker-partitioned bar table and read it back."""
-    from tickloom.session import scratch_path
-
     out = scratch_path(spark, "bars")
     fd.write_bars(feed_bars(spark, root), out)
     return fd.read_bars(spark, out)
 
 
 def bar_feed_quality(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.session import scratch_path
-
     return fd.bar_feed_quality(read_table(spark, root, "daily_bars"), quarantine_path=scratch_path(spark, "quarantine"))
 
 
 def resample_daily_bars(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
-    from tickloom.operators.resample import resample_bars
-
-    return resample_bars(feed_bars(spark, root), period)
+    return rs.resample_bars(feed_bars(spark, root), period)
 
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.operators.resample import return_quantiles
-
-    return return_quantiles(ind.with_returns(feed_bars(spark, root), periods=(1,)))
+    return rs.return_quantiles(ind.with_returns(feed_bars(spark, root), periods=(1,)))
 
 
 # --- prints -------------------------------------------------------------------
 
 def clean_prints(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.sources.prints import clean_prints as clean
-
-    return clean(read_table(spark, root, "trade_prints"))
+    return pr.clean_prints(read_table(spark, root, "trade_prints"))
 
 
 def resample_prints_to_bars(spark: SparkSession, root: str, interval: str = "1m") -> DataFrame:
-    from tickloom.sources.prints import prints_to_bars
-
-    return prints_to_bars(clean_prints(spark, root), interval)
+    return pr.prints_to_bars(clean_prints(spark, root), interval)
 
 
 def bars_from_prints_check(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.operators.resample import reconcile_bars
-    from tickloom.sources.prints import prints_to_bars
-
-    return reconcile_bars(feed_bars(spark, root), prints_to_bars(clean_prints(spark, root), "1d"))
+    return rs.reconcile_bars(feed_bars(spark, root), pr.prints_to_bars(clean_prints(spark, root), "1d"))
 
 
 # --- trade log ----------------------------------------------------------------
 
 def read_trade_log(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.sources.trade_log import read_trade_log as read
-
-    return read(read_table(spark, root, "trade_log"))
+    return tl.read_trade_log(read_table(spark, root, "trade_log"))
 
 
 def pnl_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -309,106 +298,75 @@ def pnl_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_log_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.sources.trade_log import distinct_trades
-
-    return distinct_trades(read_trade_log(spark, root))
+    return tl.distinct_trades(read_trade_log(spark, root))
 
 
 def trade_log_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.session import scratch_path
-    from tickloom.sources.trade_log import refresh_summaries
-
     out = scratch_path(spark, "trade-log-summary")
-    return refresh_summaries(read_trade_log(spark, root), f"{out}/pnl_summary", f"{out}/win_ratio")
+    return tl.refresh_summaries(read_trade_log(spark, root), f"{out}/pnl_summary", f"{out}/win_ratio")
 
 
 # --- composed jobs ------------------------------------------------------------
 
 def multi_factor_backtest(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.plans.jobs import multi_factor_backtest as run
-    from tickloom.session import scratch_path
-
-    return run(spark, read_table(spark, root, "daily_bars"), scratch_path(spark, "backtest"))
+    return jobs.multi_factor_backtest(spark, read_table(spark, root, "daily_bars"), scratch_path(spark, "backtest"))
 
 
 def signal_alerts(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.plans.jobs import signal_alerts as alerts
-
-    return alerts(rsi_trend_signals(spark, root))
+    return jobs.signal_alerts(rsi_trend_signals(spark, root))
 
 
 def csv_strategy_run(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.plans.jobs import csv_strategy_run as run
-
-    return run(read_table(spark, root, "bar_files"))
+    return jobs.csv_strategy_run(read_table(spark, root, "bar_files"))
 
 
 def strategy_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.plans.jobs import strategy_parameter_sweep as sweep
-
-    return sweep(spark, feed_bars(spark, root), read_table(spark, root, "strategy_params"))
+    return jobs.strategy_parameter_sweep(spark, feed_bars(spark, root), read_table(spark, root, "strategy_params"))
 
 
 def custom_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.plans.jobs import custom_strategy_backtest as run
-    from tickloom.plans.jobs import macd_crossover_strategy
-
-    return run(feed_bars(spark, root), macd_crossover_strategy())
+    return jobs.custom_strategy_backtest(feed_bars(spark, root), jobs.macd_crossover_strategy())
 
 
 # --- direction model ----------------------------------------------------------
 
 def engineer_features(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import FEATURES
-    from tickloom.models.features import engineer_features as fe
-
-    return fe(feed_bars(spark, root)).select("ticker", "ts", *FEATURES)
+    return fx.engineer_features(feed_bars(spark, root)).select("ticker", "ts", *fx.FEATURES)
 
 
 def direction_labels(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import with_direction_label
-
-    return with_direction_label(feed_bars(spark, root)).select("ticker", "ts", "close", "label")
+    return fx.with_direction_label(feed_bars(spark, root)).select("ticker", "ts", "close", "label")
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import training_set as ts_
-
-    return ts_(feed_bars(spark, root))
+    return fx.training_set(feed_bars(spark, root))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import dataset_profile as profile
+    return fx.dataset_profile(training_set(spark, root))
 
-    return profile(training_set(spark, root))
 
+def _split_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fx.time_split(training_set(spark, root).persist())
 
-def time_split(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import time_split as split
 
-    return split(training_set(spark, root).persist()).select("ticker", "ts", "split")
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    return _split_rows(spark, root).select("ticker", "ts", "split")
 
 
 def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models.features import time_series_folds as folds
-    from tickloom.models.features import time_split as split
-
-    rows = split(training_set(spark, root).persist())
-    return folds(rows.filter(F.col("split") == "train").persist()).select("ticker", "ts", "test_fold")
+    train = _split_rows(spark, root).filter(F.col("split") == "train").persist()
+    return fx.time_series_folds(train).select("ticker", "ts", "test_fold")
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import features as fx
-
-    rows = fx.time_split(fx.training_set(feed_bars(spark, root)).persist())
+    rows = _split_rows(spark, root)
     stats = fx.scaling_stats(rows.filter(F.col("split") == "train"))
     return fx.standardize(rows, stats).select("ticker", "ts", "split", *fx.FEATURES)
 
 
 def select_features_anova(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import features as fx
-
-    rows = fx.time_split(fx.training_set(feed_bars(spark, root)).persist())
+    rows = _split_rows(spark, root)
     return fx.select_features(fx.anova_f_scores(rows.filter(F.col("split") == "train")))
 
 
@@ -418,8 +376,6 @@ _RUNS: dict = {}
 
 
 def _final_run(spark: SparkSession, root: str):
-    from tickloom.models import direction as dm
-
     key = (spark.sparkContext.applicationId, root)
     if key not in _RUNS:
         _RUNS[key] = dm.train_all(feed_bars(spark, root), with_cv=False)
@@ -439,8 +395,6 @@ def fit_logistic_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_random_forest_direction(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-
     prep, model = _fit_summary(spark, root, "random_forest")
     rf = model.stages[-1]
     acc = dm.train_accuracy(model, prep, "random_forest")
@@ -451,8 +405,6 @@ def fit_random_forest_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_gradient_boosting_direction(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-
     prep, model = _fit_summary(spark, root, "gradient_boosting")
     gbt = model.stages[-1]
     acc = dm.train_accuracy(model, prep, "gradient_boosting")
@@ -463,8 +415,6 @@ def fit_gradient_boosting_direction(spark: SparkSession, root: str) -> DataFrame
 
 
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-
     return dm.cross_validate(dm.prepare(feed_bars(spark, root)))
 
 
@@ -477,22 +427,17 @@ def evaluate_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-
     return dm.best_model(_final_run(spark, root).scores)
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-    from tickloom.session import scratch_path
-
     run = _final_run(spark, root)
     best = dm.best_model(run.scores).first()
-    return dm.save(spark, run.models[best["model"]], best["model"], run.prep.features, best["accuracy"], best["auc"], scratch_path(spark, "model"))
+    return dm.save(
+        spark, run.models[best["model"]], best["model"], run.prep.features, best["accuracy"], best["auc"],
+        scratch_path(spark, "model"),
+    )
 
 
 def direction_model_training(spark: SparkSession, root: str) -> DataFrame:
-    from tickloom.models import direction as dm
-    from tickloom.session import scratch_path
-
     return dm.direction_model_training(spark, feed_bars(spark, root), scratch_path(spark, "direction"))

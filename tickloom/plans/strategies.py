@@ -18,7 +18,6 @@ from tickloom.operators import ledger as lg
 from tickloom.operators.signals import (
     multi_factor_indicator_set,
     multi_factor_signal,
-    rsi_trend_condition,
     rsi_trend_signal,
     simple_indicator_set,
     trend_exit_condition,
