@@ -48,98 +48,120 @@ def feed_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bar lines typed: ticker from the Ticker field or the file name, junk header line dropped."""
     return bf.type_bar_lines(read_table(spark, root, "bar_files"))
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Lenient cleaning of raw bar files: a bar needs a date, close and volume; the last line of a day wins."""
     return bf.clean_bars(read_bar_files(spark, root))
 
 
 def clean_bars_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Strict cleaning: files with an unparsable date yield nothing; lines missing any field are dropped."""
     bars, _failed = bf.clean_bars_strict(read_table(spark, root, "bar_files"))
     return bars
 
 
 def failed_bar_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bar files failing strict date parsing, with their first bad line and value."""
     return bf.failed_files(read_table(spark, root, "bar_files"))
 
 
 def select_universe_window(spark: SparkSession, root: str) -> DataFrame:
+    """Watch-list bars over the six months ending at the latest feed day, complete bars only."""
     return fd.select_universe_window(read_table(spark, root, "daily_bars"), read_table(spark, root, "instruments"))
 
 
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
+    """The last clean bar of each ticker."""
     return fd.latest_bar(feed_bars(spark, root))
 
 
 # --- indicators -----------------------------------------------------------
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:
+    """One- and five-bar simple returns of the close per ticker."""
     return ind.with_returns(feed_bars(spark, root)).select("ticker", "ts", "return_1d", "return_5d")
 
 
 def simple_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """20- and 50-bar simple moving averages of the close."""
     df = ind.with_sma(ind.with_sma(feed_bars(spark, root), 20), 50)
     return df.select("ticker", "ts", "sma_20", "sma_50")
 
 
 def exponential_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """12- and 26-bar exponential moving averages seeded with the first close."""
     df = ind.with_ema(ind.with_ema(feed_bars(spark, root), 12), 26)
     return df.select("ticker", "ts", "ema_12", "ema_26")
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
+    """MACD line and its 9-bar signal line."""
     return ind.with_macd(feed_bars(spark, root)).select("ticker", "ts", "macd", "macd_signal")
 
 
 def rsi_simple(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar RSI from plain rolling means of gains and losses."""
     return ind.with_rsi_simple(feed_bars(spark, root)).select("ticker", "ts", "rsi")
 
 
 def rsi_wilder(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar RSI with Wilder-smoothed gains and losses."""
     return ind.with_rsi_wilder(feed_bars(spark, root)).select("ticker", "ts", "rsi")
 
 
 def average_true_range(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar average true range with Wilder smoothing."""
     return ind.with_atr(feed_bars(spark, root)).select("ticker", "ts", "atr")
 
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
+    """20-bar Bollinger bands at two population deviations and their width over the close."""
     return ind.with_bollinger(feed_bars(spark, root)).select("ticker", "ts", "bb_upper", "bb_lower", "bb_width")
 
 
 def rolling_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """20-bar rolling volume-weighted typical price, no daily reset."""
     return ind.with_vwap(feed_bars(spark, root)).select("ticker", "ts", "vwap")
 
 
 def on_balance_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Running on-balance volume."""
     return ind.with_obv(feed_bars(spark, root)).select("ticker", "ts", F.col("obv").cast("bigint"))
 
 
 def volume_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Volume over its 20-bar mean, current bar included."""
     return ind.with_volume_ratio(feed_bars(spark, root)).select("ticker", "ts", "vol_ratio")
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised 20-bar sample deviation of one-bar returns."""
     return ind.with_volatility(feed_bars(spark, root)).select("ticker", "ts", "volatility")
 
 
 def compound_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Running compounded growth of one-bar returns and its drawdown."""
     df = ind.compound_returns(ind.with_returns(feed_bars(spark, root), periods=(1,)))
     return df.select("ticker", "ts", "growth", "drawdown")
 
 
 def simple_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The simple strategy's indicators: simple RSI and the 20- and 50-bar averages."""
     return simple_indicator_set(feed_bars(spark, root))
 
 
 def multi_factor_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The multi-factor strategy's indicators: Wilder RSI, averages, ATR, bands, VWAP, volatility."""
     return multi_factor_indicator_set(feed_bars(spark, root))
 
 
 # --- signals --------------------------------------------------------------
 
 def rsi_trend_signals(spark: SparkSession, root: str) -> DataFrame:
+    """RSI-trend signal on every bar: oversold in an uptrend of the averages."""
     return rsi_trend_signal(simple_indicator_set(feed_bars(spark, root)))
 
 
@@ -155,11 +177,13 @@ MULTI_FACTOR_SIGNAL_COLUMNS = [
 
 
 def multi_factor_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Long, short or no signal from RSI or band breaks, trend and close against VWAP."""
     sig = multi_factor_signal(multi_factor_indicator_set(feed_bars(spark, root)))
     return sig.select(*MULTI_FACTOR_SIGNAL_COLUMNS)
 
 
 def position_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility-scaled share count for every multi-factor signal bar."""
     sig = multi_factor_signal(multi_factor_indicator_set(feed_bars(spark, root)))
     return position_size(sig).select("ticker", "ts", "signal", "close", "volatility", "shares")
 
@@ -185,18 +209,22 @@ TRADE_OUTPUT = ["ticker", "seq", "ts", "action", "price", "shares", "pnl"]
 
 
 def all_in_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trade ledger of the simple all-in strategy."""
     return lg.trades(all_in_ledger(feed_bars(spark, root))).select(*TRADE_OUTPUT)
 
 
 def risk_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per-bar ledger state of the risk-managed multi-factor strategy."""
     return risk_managed_ledger(feed_bars(spark, root))
 
 
 def risk_managed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trade ledger of the risk-managed multi-factor strategy."""
     return lg.trades(risk_ledger(spark, root)).select(*TRADE_OUTPUT)
 
 
 def equity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cash, position, equity and one-bar equity return per ticker and bar."""
     return with_equity(risk_ledger(spark, root)).select(*EQUITY_COLUMNS)
 
 
@@ -211,44 +239,54 @@ ROUND_TRIP_COLUMNS = [
 
 
 def round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each buy paired with its sell, with profit; the last one open if unsold."""
     return lg.round_trips(lg.trades(risk_ledger(spark, root))).select(*ROUND_TRIP_COLUMNS)
 
 
 def mark_to_market(spark: SparkSession, root: str) -> DataFrame:
+    """Open positions valued at each ticker's latest close."""
     bars = feed_bars(spark, root)
     trips = lg.round_trips(lg.trades(risk_managed_ledger(bars)))
     return lg.mark_to_market(trips, fd.latest_bar(bars))
 
 
 def backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker return, Sharpe ratio, drawdown, win rate, sells and final value."""
     return mt.ledger_metrics(with_equity(risk_ledger(spark, root)), RISK_CAPITAL)
 
 
 def equity_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker performance with annualised return and Sharpe on it."""
     return mt.equity_metrics(with_equity(risk_ledger(spark, root)), RISK_CAPITAL)
 
 
 def return_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Return-series statistics per ticker of the equity returns."""
     return mt.return_metrics(with_equity(risk_ledger(spark, root)))
 
 
 def pooled_return_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Return statistics over all tickers' equity returns laid end to end in ticker order."""
     return mt.pooled_return_metrics(with_equity(risk_ledger(spark, root)))
 
 
 def portfolio_return_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Return statistics of the portfolio: all tickers' equity summed by day."""
     return mt.portfolio_return_metrics(with_equity(risk_ledger(spark, root)), RISK_CAPITAL)
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total final value, amount invested and return across tickers."""
     return mt.portfolio_summary(backtest_metrics(spark, root), RISK_CAPITAL)
 
 
 def performance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Printable report lines per ticker and metric."""
     return mt.performance_report(return_metrics(spark, root))
 
 
 def net_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Cash and marked-to-market profit of the all-in strategy per ticker, plus a total."""
     return mt.net_profit(all_in_ledger(feed_bars(spark, root)), ALL_IN_CASH)
 
 
@@ -262,46 +300,56 @@ def bar_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker feed statistics, with bad latest deliveries written to a quarantine table."""
     return fd.bar_feed_quality(read_table(spark, root, "daily_bars"), quarantine_path=scratch_path(spark, "quarantine"))
 
 
 def resample_daily_bars(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
+    """Weekly (or monthly) bars from clean daily bars."""
     return rs.resample_bars(feed_bars(spark, root), period)
 
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1st to 99th percentiles of each ticker's one-bar returns."""
     return rs.return_quantiles(ind.with_returns(feed_bars(spark, root), periods=(1,)))
 
 
 # --- prints -------------------------------------------------------------------
 
 def clean_prints(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trade prints: one per print_id, cancelled and non-positive ones left out."""
     return pr.clean_prints(read_table(spark, root, "trade_prints"))
 
 
 def resample_prints_to_bars(spark: SparkSession, root: str, interval: str = "1m") -> DataFrame:
+    """OHLCV bars with count and VWAP from trade prints at a chosen interval."""
     return pr.prints_to_bars(clean_prints(spark, root), interval)
 
 
 def bars_from_prints_check(spark: SparkSession, root: str) -> DataFrame:
+    """Feed bars reconciled with daily bars built from prints on the days prints cover."""
     return rs.reconcile_bars(feed_bars(spark, root), pr.prints_to_bars(clean_prints(spark, root), "1d"))
 
 
 # --- trade log ----------------------------------------------------------------
 
 def read_trade_log(spark: SparkSession, root: str) -> DataFrame:
+    """The trade-log sheet typed: dates, numbers and P&L parsed."""
     return tl.read_trade_log(read_table(spark, root, "trade_log"))
 
 
 def pnl_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total P&L, wins, losses and win ratio over the whole trade log."""
     return mt.pnl_summary(read_trade_log(spark, root))
 
 
 def trade_log_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades of the repeatedly appended log, with repeat counts."""
     return tl.distinct_trades(read_trade_log(spark, root))
 
 
 def trade_log_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the P&L and win-ratio tables from the whole trade log."""
     out = scratch_path(spark, "trade-log-summary")
     return tl.refresh_summaries(read_trade_log(spark, root), f"{out}/pnl_summary", f"{out}/win_ratio")
 
@@ -309,40 +357,49 @@ def trade_log_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
 # --- composed jobs ------------------------------------------------------------
 
 def multi_factor_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The main backtest: ledger, equity, metrics and summary tables written, metrics returned."""
     return jobs.multi_factor_backtest(spark, read_table(spark, root, "daily_bars"), scratch_path(spark, "backtest"))
 
 
 def signal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert rows for tickers whose latest bar carries an RSI-trend buy signal."""
     return jobs.signal_alerts(rsi_trend_signals(spark, root))
 
 
 def csv_strategy_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw bar file: strict cleaning, RSI-trend trades, cash and marked profit, and a total."""
     return jobs.csv_strategy_run(read_table(spark, root, "bar_files"))
 
 
 def strategy_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest metrics of every strategy parameter set on every ticker."""
     return jobs.strategy_parameter_sweep(spark, feed_bars(spark, root), read_table(spark, root, "strategy_params"))
 
 
 def custom_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest of a user strategy (a MACD crossover example) through the shared ledger."""
     return jobs.custom_strategy_backtest(feed_bars(spark, root), jobs.macd_crossover_strategy())
 
 
 # --- direction model ----------------------------------------------------------
 
 def engineer_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 17 indicator features of the direction model on every bar."""
     return fx.engineer_features(feed_bars(spark, root)).select("ticker", "ts", *fx.FEATURES)
 
 
 def direction_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Next-bar direction label: 1 when the next close is higher, NULL on the last bar."""
     return fx.with_direction_label(feed_bars(spark, root)).select("ticker", "ts", "close", "label")
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Complete feature rows with their label, all tickers stacked."""
     return fx.training_set(feed_bars(spark, root))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Size, date range and class balance of the training set."""
     return fx.dataset_profile(training_set(spark, root))
 
 
@@ -351,21 +408,25 @@ def _split_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows split at the 80% point in time, never inside a timestamp."""
     return _split_rows(spark, root).select("ticker", "ts", "split")
 
 
 def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five expanding validation folds over the training rows."""
     train = _split_rows(spark, root).filter(F.col("split") == "train").persist()
     return fx.time_series_folds(train).select("ticker", "ts", "test_fold")
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features centred and scaled by training-row statistics."""
     rows = _split_rows(spark, root)
     stats = fx.scaling_stats(rows.filter(F.col("split") == "train"))
     return fx.standardize(rows, stats).select("ticker", "ts", "split", *fx.FEATURES)
 
 
 def select_features_anova(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 features with the highest ANOVA F score on training rows."""
     rows = _split_rows(spark, root)
     return fx.select_features(fx.anova_f_scores(rows.filter(F.col("split") == "train")))
 
@@ -388,6 +449,7 @@ def _fit_summary(spark: SparkSession, root: str, kind: str) -> tuple:
 
 
 def fit_logistic_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the class-balanced logistic regression on standardised features."""
     prep, model = _fit_summary(spark, root, "logistic")
     lr = model.stages[-1]
     rows = [(f, float(c)) for f, c in zip(prep.features, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
@@ -395,6 +457,7 @@ def fit_logistic_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_random_forest_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Size and training accuracy of the class-balanced random forest."""
     prep, model = _fit_summary(spark, root, "random_forest")
     rf = model.stages[-1]
     acc = dm.train_accuracy(model, prep, "random_forest")
@@ -405,6 +468,7 @@ def fit_random_forest_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_gradient_boosting_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Size and training accuracy of the gradient-boosted trees."""
     prep, model = _fit_summary(spark, root, "gradient_boosting")
     gbt = model.stages[-1]
     acc = dm.train_accuracy(model, prep, "gradient_boosting")
@@ -415,22 +479,27 @@ def fit_gradient_boosting_direction(spark: SparkSession, root: str) -> DataFrame
 
 
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each model kind on each expanding time fold."""
     return dm.cross_validate(dm.prepare(feed_bars(spark, root)))
 
 
 def predict_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of an up move and predicted direction for each test row and model."""
     return _final_run(spark, root).predictions.select("model", "ticker", "ts", "probability_up", "prediction")
 
 
 def evaluate_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, ROC AUC and per-class precision, recall and F1 of each final model."""
     return _final_run(spark, root).scores
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
+    """The final model with the highest test ROC AUC."""
     return dm.best_model(_final_run(spark, root).scores)
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the chosen model pipeline with its metadata; returns the metadata row."""
     run = _final_run(spark, root)
     best = dm.best_model(run.scores).first()
     return dm.save(
@@ -440,4 +509,5 @@ def save_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def direction_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """The whole model run: split, selection, validation, fits, scores and the saved best model."""
     return dm.direction_model_training(spark, feed_bars(spark, root), scratch_path(spark, "direction"))
