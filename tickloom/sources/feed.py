@@ -77,11 +77,12 @@ def write_bars(bars: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write bars partitioned by ticker, replacing only the tickers present.
 
     Dynamic partition overwrite leaves the partitions of tickers not in
-    ``bars`` untouched. Rows are already hash-partitioned by ticker, so each
-    ticker lands in one file.
+    ``bars`` untouched. Rows are clustered by ticker first, so each ticker's
+    daily bars land in one file instead of one small file per task.
     """
     (
-        bars.sortWithinPartitions("ticker", "ts")
+        bars.repartition("ticker")
+        .sortWithinPartitions("ticker", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
