@@ -217,3 +217,15 @@ def test_return_metrics_hand_series(spark):
     g2 = np.cumprod(1 + both)
     assert pooled.max_drawdown == pytest.approx(((g2 - np.maximum.accumulate(g2)) / np.maximum.accumulate(g2)).min())
     assert pooled.total_return == pytest.approx(g2[-1] - 1)
+
+
+def test_later_bars_never_change_earlier_trades(spark, sf001):
+    bars = q.feed_bars(spark, sf001)
+    cut = dt.datetime(2024, 9, 30)
+    full = lg.trades(rsi_trend_strategy().ledger(bars)).filter(F.col("ts") <= cut)
+    part = lg.trades(rsi_trend_strategy().ledger(bars.filter(F.col("ts") <= cut)))
+    rows = lambda df: sorted(map(tuple, df.select("ticker", "seq", "ts", "action", "shares").collect()), key=repr)
+    assert rows(full) == rows(part)
+    state = with_equity(rsi_trend_strategy().ledger(bars))
+    bad = state.filter(F.abs(F.col("equity") - (F.col("cash") + F.col("position") * F.col("close"))) > 1e-6)
+    assert bad.count() == 0

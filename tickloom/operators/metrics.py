@@ -5,9 +5,10 @@ strategies' own reports; the functions keep them apart. None subtracts a
 risk-free rate, and every Sharpe ratio is 0 unless volatility is positive.
 Volatility is always the sample deviation times sqrt(252).
 
-Per-ticker metrics are one ``groupBy`` over tables already partitioned by
-ticker, so they add no exchange. Cross-ticker figures reduce each ticker to
-a few numbers first and combine those, never a window over all bars.
+Per-ticker metrics are one ``groupBy`` that aggregates partially where the
+rows already are, so only one partial row per ticker and partition is
+shuffled. Cross-ticker figures reduce each ticker to a few numbers first and
+combine those, never a window over all bars.
 """
 
 from __future__ import annotations
