@@ -264,11 +264,18 @@ def trades(ledger: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
 
 
 def equity_curve(ledger: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Cash, position, equity = cash + position * close, and one-bar equity return."""
+    """Cash, position, equity = cash + position * close, and one-bar equity return.
+
+    The walk computes equity and return in time order; a ledger without them
+    gets them from a window over each series.
+    """
     keys = list(keys)
-    eq = ledger.select(*keys, "ts", "close", "cash", "position", (F.col("cash") + F.col("position") * F.col("close")).alias("equity"))
-    w = series_window(keys, "ts")
-    return eq.withColumn("ret", ratio(F.col("equity"), F.lag("equity", 1).over(w)) - 1)
+    if "equity" not in ledger.columns:
+        ledger = ledger.withColumn("equity", F.col("cash") + F.col("position") * F.col("close"))
+    if "ret" not in ledger.columns:
+        prev = F.lag("equity", 1).over(series_window(keys, "ts"))
+        ledger = ledger.withColumn("ret", ratio(F.col("equity"), prev) - 1)
+    return ledger.select(*keys, "ts", "cash", "position", "equity", "ret")
 
 
 def round_trips(trade_rows: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
