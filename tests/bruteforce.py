@@ -78,7 +78,6 @@ def atr(high, low, close, n=14):
 
 
 def macd(x, fast=12, slow=26, signal=9):
-    ef, es = ema(x, 1), ema(x, 1)
     a_f, a_s = 2.0 / (fast + 1), 2.0 / (slow + 1)
     yf = ys = None
     m = [None] * len(x)
@@ -93,7 +92,6 @@ def macd(x, fast=12, slow=26, signal=9):
         s = m[i] if i == slow - 1 else (1 - a) * s + a * m[i]
         if i >= slow - 1 + signal - 1:
             sig[i] = s
-    del ef, es
     return m, sig
 
 
@@ -146,5 +144,3 @@ def lt(a, b):
 def gt(a, b):
     return a is not None and b is not None and a > b
 
-
-__all__ = ["np"]

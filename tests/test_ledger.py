@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,7 +142,7 @@ def test_metrics_match_pandas(spark, sf001):
         ret = g.ret.dropna().to_numpy()
         vol = ret.std(ddof=1) * math.sqrt(252) if len(ret) > 1 else float("nan")
         sharpe = ret.mean() * 252 / vol if vol > 0 else 0.0
-        peak = bf.np.maximum.accumulate(eq)
+        peak = np.maximum.accumulate(eq)
         dd = ((eq - peak) / peak).min()
         m = got[t]
         assert m.final_value == pytest.approx(eq[-1])
