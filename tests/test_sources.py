@@ -189,3 +189,15 @@ def test_append_is_idempotent(spark):
     again = tl.append_trade_log(spark, trades, log_path, run_id=8).collect()
     assert again == []
     assert spark.read.parquet(log_path).count() == 2
+
+
+def test_bar_ingest_restricts_tickers_and_trailing_months(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for k, day in enumerate([dt.datetime(2023, 6, 30), dt.datetime(2023, 7, 31), dt.datetime(2023, 12, 29), dt.datetime(2024, 1, 31)]):
+        rows.append(("A", day, 1.0, 2.0, 0.5, 1.5, 10, k, t))
+        rows.append(("B", day, 1.0, 2.0, 0.5, 1.5, 10, k, t))
+    feed = _feed(spark, rows)
+    got = fd.bar_ingest(feed, tickers=["A"], period_months=6).orderBy("ts").collect()
+    # The window is (latest - 6 months, latest]: 2023-07-31 sits exactly on the open end.
+    assert [(r.ticker, r.ts.month, r.ts.day) for r in got] == [("A", 12, 29), ("A", 1, 31)]

@@ -57,8 +57,8 @@ def trailing_months(bars: DataFrame, months: int) -> DataFrame:
     from pyspark.sql import Window
 
     last = F.max("ts").over(Window.partitionBy("ticker"))
-    start = F.timestamp_add("MONTH", F.lit(-months), last)
-    return bars.filter(F.col("ts") > start)
+    marked = bars.withColumn("__start", F.timestamp_add("MONTH", F.lit(-months), last))
+    return marked.filter(F.col("ts") > F.col("__start")).drop("__start")
 
 
 def bar_ingest(feed: DataFrame, tickers: Sequence[str] | None = None, period_months: int | None = None) -> DataFrame:
