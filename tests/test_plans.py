@@ -68,3 +68,13 @@ def test_alert_messages(spark):
     sig = spark.createDataFrame(rows, "ticker string, ts timestamp, close double, signal int")
     got = [r.message for r in jobs.signal_alerts(sig).collect()]
     assert got == ["BUY signal for A.X at 12.35"]
+
+
+def test_chunked_sweep_equals_single_broadcast(spark, sf0001, monkeypatch):
+    bars = q.feed_bars(spark, sf0001)
+    params = read_table(spark, sf0001, "strategy_params")
+    whole = jobs.strategy_parameter_sweep(spark, bars, params)
+    monkeypatch.setattr(jobs, "SWEEP_BROADCAST_ROWS", 20)
+    chunked = jobs.strategy_parameter_sweep(spark, bars, params)
+    rows = lambda df: sorted((r.strategy_id, r.ticker, r.n_sells, round(r.final_value, 6)) for r in df.collect())
+    assert rows(whole) == rows(chunked)
