@@ -201,3 +201,23 @@ def test_bar_ingest_restricts_tickers_and_trailing_months(spark):
     got = fd.bar_ingest(feed, tickers=["A"], period_months=6).orderBy("ts").collect()
     # The window is (latest - 6 months, latest]: 2023-07-31 sits exactly on the open end.
     assert [(r.ticker, r.ts.month, r.ts.day) for r in got] == [("A", 12, 29), ("A", 1, 31)]
+
+
+def test_other_intervals_and_explicit_universe(spark):
+    t = dt.datetime(2025, 12, 1, 4, 7, 30)
+    schema = "print_id bigint, ticker string, ts timestamp, price double, size bigint, venue string, sale_condition string, received_at timestamp"
+    prints = spark.createDataFrame(
+        [(1, "Q", t, 10.0, 1, "XA-LIT", None, t), (2, "Q", t + dt.timedelta(minutes=4), 11.0, 1, "XA-LIT", None, t)], schema
+    )
+    five = [(r.ts.minute, r.n_prints) for r in pr.prints_to_bars(prints, "5m").orderBy("ts").collect()]
+    assert five == [(5, 1), (10, 1)]
+    hour = pr.prints_to_bars(prints, "60m").first()
+    assert (hour.ts.hour, hour.ts.minute, hour.n_prints) == (4, 0, 2)
+    rows = [("A", dt.datetime(2024, 1, 31), 1.0, 2.0, 0.5, 1.5, 10), ("A", dt.datetime(2024, 2, 1), 1.1, 2.0, 0.5, 1.6, 20)]
+    bars = spark.createDataFrame(rows, "ticker string, ts timestamp, open double, high double, low double, close double, volume bigint")
+    months = [(r.ts.month, r.open, r.close) for r in resample_bars(bars, "month").orderBy("ts").collect()]
+    assert months == [(1, 1.0, 1.5), (2, 1.1, 1.6)]
+    feed = _feed(spark, [("A", dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10, 1, t), ("B", dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10, 1, t)])
+    inst = spark.createDataFrame([("A", True), ("B", False)], "ticker string, in_universe boolean")
+    assert [r.ticker for r in fd.select_universe_window(feed, inst).collect()] == ["A"]
+    assert [r.ticker for r in fd.select_universe_window(feed, inst, tickers=["B"]).collect()] == ["B"]
