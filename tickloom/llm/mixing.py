@@ -150,7 +150,7 @@ def _laid_out(docs: DataFrame, order: list[str]) -> tuple[DataFrame, list[tuple[
         [(r["__source"], i) for i, r in enumerate(totals)], "__name string, __no long"
     )
     buckets = max(1, sum(r["rows"] for r in totals) // ROWS_IN_ORDER)
-    numbered = docs.join(numbers, F.col("__source").eqNullSafe(F.col("__name"))).drop("__name")
+    numbered = docs.join(F.broadcast(numbers), F.col("__source").eqNullSafe(F.col("__name"))).drop("__name")  # one row per source
     spread = numbered.withColumn("__bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets)))
     before = Window.partitionBy("__no").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
@@ -172,7 +172,8 @@ def _taken_pieces(laid: DataFrame, sizes: Sequence[int], targets: Sequence[float
     width, end = F.lit(mix.block_words), F.col("__start") + F.col("__size")
     covered = F.sequence(F.floor(F.col("__start") / width), F.floor((end - 1) / width))
     pieces = laid.where("__size > 0").select("__no", "__start", "__size", F.explode(covered).alias("block"))
-    return pieces.join(slots.withColumnRenamed("source_no", "__no"), ["__no", "block"]).select(
+    # The planner takes the slots for a small range, so it is told not to broadcast them.
+    return pieces.join(slots.withColumnRenamed("source_no", "__no").hint("merge"), ["__no", "block"]).select(
         "__no",
         "__start",
         "turn",

@@ -34,7 +34,7 @@ STEP = 32
 #: Windows that are packed at a time, which bounds a task's memory.
 WINDOWS_AT_ONCE = 512
 #: Entries of the word cache.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 
 #: A space that starts a word: byte-level vocabularies always split before it.
 _WORD_START = re.compile(r" (?=\S)")

@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact_dedup, mixing, packing, simhash, toxicity
+from tickloom.llm import (
+    exact_dedup,
+    licences,
+    mixing,
+    packing,
+    page_text,
+    repeated_text,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_search,
+)
 from tickloom.session import read_table
 
 
@@ -60,3 +71,54 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts, forms and comments."""
+    return page_text.page_texts(read_table(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings for every twentieth one, by inner product over the whole table."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), most=20, reach=1.0)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where all findings lie."""
+    docs = read_table(spark, root, "documents")
+    found = secret_scan.scan_secrets(docs, secret_scan.fit(docs))
+    known = F.filter("found", lambda f: f["kind"] != "random")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(written(known), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    cut = repeated_text.remove_repeats(read_table(spark, root, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["begin"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
