@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tickloom.session import scratch_path
 
 #: Bytes of the short strings that make the first digit.
 GRAM = 40
-#: Places with the same short string that are compared in one task; more of them are compared suffix by suffix.
+#: Texts with the same short string that are compared in one task; more of them are compared suffix by suffix.
 GROUP_ROWS = 20_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -98,6 +99,31 @@ def repeated_ranges(grams: np.ndarray, lefts: np.ndarray, contexts: list[bytes],
     return low[same], high[same]
 
 
+def _surroundings(content: bytes, row: int, places: list[int], crowded: bool, length: int) -> Iterator[tuple]:
+    """What lies within reach of the places of one short string in a text.
+
+    Surroundings that the text holds twice, as in runs of one word, are settled
+    here: their ranges are merged and given without content, and one copy goes
+    on to meet other texts.
+    """
+    gram = xxhash.xxh64_intdigest(content[places[0] : places[0] + GRAM]) - (1 << 63)
+    alike: dict[tuple[int, bytes], list[int]] = {}
+    for at in places:
+        begin = max(0, at - length + GRAM)
+        alike.setdefault((at - begin, content[begin : at + length]), []).append(begin)
+    settled: list[list[int]] = []
+    for (left, context), begins in alike.items():
+        if len(context) >= length:
+            yield gram, crowded, row, begins[0], begins[0] + len(context), left, context
+            for begin in begins if len(begins) > 1 else ():
+                if settled and settled[-1][0] <= begin <= settled[-1][1]:
+                    settled[-1][1] = max(settled[-1][1], begin + len(context))
+                else:
+                    settled.append([begin, begin + len(context)])
+    for begin, end in settled:
+        yield gram, False, row, begin, end, 0, None
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Take every byte out of the texts that lies in a passage of ``length`` bytes starting anywhere else too.
 
@@ -113,34 +139,36 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(t, length) for t in utf8_rows(batch.column(0))]
-            owner = np.repeat(batch.column(1).to_numpy(), [len(places) for places, _ in found])
-            places, grams = (np.concatenate(part) for part in zip(*found, strict=True))
-            columns = [pa.array(grams.view(np.int64)), pa.array(owner), pa.array(places.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["gram", "row", "at"])
+            columns: tuple[list, ...] = ([], [], [])
+            for content, row in zip(utf8_rows(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                places, grams = anchors(content, length)
+                order = np.argsort(grams, kind="stable")
+                values, starts = np.unique(grams[order], return_index=True)
+                columns[0].extend(values.view(np.int64).tolist())
+                columns[1].extend([row] * len(values))
+                columns[2].extend(np.split(places[order], starts[1:]) if len(values) else [])
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["gram", "row", "places"])
 
     path = scratch_path(spark, "anchors")
-    rows.select("text", "row").mapInArrow(find, "gram long, row long, at int").write.parquet(path)
+    rows.select("text", "row").mapInArrow(find, "gram long, row long, places array<long>").write.parquet(path)
     placed = spark.read.parquet(path)
-    shared = placed.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
-    chosen = F.collect_set(F.struct("at", (F.col("places") > group_rows).alias("crowded")))
-    suspects = placed.join(shared, "gram").groupBy("row").agg(chosen.alias("places"))
+    counted = placed.groupBy("gram").agg(F.sum(F.size("places")).alias("all"), F.count("*").alias("texts"))
+    shared = counted.where("all > 1").select("gram", (F.col("texts") > group_rows).alias("crowded"))
+    suspects = placed.join(shared, "gram").groupBy("row").agg(F.collect_set(F.struct("places", "crowded")).alias("found"))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "crowded", "row", "begin", "left", "context"]
-        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        names = ["gram", "crowded", "row", "begin", "end", "left", "context"]
+        types = [pa.int64(), pa.bool_(), *[pa.int64()] * 4, pa.binary()]
         for batch in batches:
-            for content, row, places in zip(utf8_rows(batch.column(1)), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                around = []
-                for place in places:
-                    at = place["at"]
-                    begin = max(0, at - reach)
-                    gram = xxhash.xxh64_intdigest(content[at : at + GRAM]) - (1 << 63)
-                    around.append((gram, place["crowded"], row, begin, at - begin, content[begin : at + length]))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*around, strict=True), types, strict=True)], names)
-
-    schema = "gram long, crowded boolean, row long, begin long, left long, context binary"
-    contexts = rows.join(suspects, "row").select("doc_id", "text", "row", "places").mapInArrow(surround, schema)
+            for content, row, found in zip(utf8_rows(batch.column(1)), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                around = [piece for group in found for piece in _surroundings(content, row, group["places"], group["crowded"], length)]
+                if around:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*around, strict=True), types, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "gram long, crowded boolean, row long, begin long, end long, left long, context binary"
+    contexts = rows.join(suspects, "row").select("doc_id", "text", "row", "found").mapInArrow(surround, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -155,6 +183,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         yield from ranges(pa.Table.from_batches(held)) if held else ()
 
     def ranges(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        settled = table.filter(pc.is_null(table["context"]))
+        yield from settled.select(["row", "begin", "end"]).to_batches()
+        table = table.filter(pc.is_valid(table["context"]))
         if table.num_rows:
             low, high = repeated_ranges(
                 table["gram"].to_numpy().view(np.uint64), table["left"].to_numpy(), table["context"].to_pylist(), length
@@ -163,9 +194,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             columns = [table["row"].to_numpy()[hit], (begin + low)[hit], (begin + high)[hit]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "begin", "end"])
 
-    ordered = contexts.where("not crowded").repartition("gram").sortWithinPartitions("gram")
-    covered = ordered.select("gram", "row", "begin", "left", "context").mapInArrow(compare, "row long, begin long, end long")
-    if not shared.where(F.col("places") > group_rows).isEmpty():
+    ordered = contexts.where("not crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram")
+    covered = ordered.mapInArrow(compare, "row long, begin long, end long")
+    if not shared.where("crowded").isEmpty():
         covered = covered.unionByName(_crowded_ranges(contexts.where("crowded"), length))
     spans = covered.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
