@@ -78,12 +78,14 @@ class RandomnessModel:
 def fit(docs: DataFrame, text: str = "text", sample_rows: int = 2000, samples: int = 20_000, threshold: float = 0.5, seed: int = 5) -> RandomnessModel:
     """Learn the two models from labelled strings.
 
-    Ordinary identifiers come from ``sample_rows`` documents, chosen by a hash
-    of their text, outside known secrets; random strings are the known secrets'
+    Ordinary identifiers come from ``sample_rows`` different texts, chosen by
+    their hash, outside known secrets; random strings are the known secrets'
     values there and ``samples`` generated ones. At most ``samples`` strings of
     each side are fetched.
     """
-    chosen = docs.select(F.col(text).alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
+    texts = docs.select(F.col(text).alias("text")).where("text is not null").withColumn("order", F.xxhash64("text"))
+    last = texts.select("order").distinct().orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+    chosen = texts.where(F.col("order") <= F.lit(last)).select("text")  # hashes alone are sorted, texts stay in place
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
