@@ -50,6 +50,14 @@ def test_flat_series_rsi(spark):
     assert _col(ind.with_rsi_wilder(bars), "rsi")[13:] == [100.0] * 7
 
 
+def test_rsi_keeps_its_value_on_a_long_flat_series(spark):
+    closes = [10.0, 11.0, 10.5] + [10.5] * 9000  # three blocks of the recurrence
+    start = dt.datetime(2000, 1, 1)
+    bars = spark.createDataFrame([("A", start + dt.timedelta(days=i), c) for i, c in enumerate(closes)], "ticker string, ts timestamp, close double")
+    values = _col(ind.with_rsi_wilder(bars), "rsi")[14:]
+    assert max(values) - min(values) < 1e-6
+
+
 def test_zero_volume_vwap_and_ratio_are_null(spark):
     bars = _bars(spark, [5.0 + i for i in range(25)], [0] * 25)
     assert all(v is None for v in _col(ind.with_vwap(bars), "vwap"))

@@ -153,16 +153,16 @@ def pooled_return_metrics(returns: DataFrame, r: str = "ret", key: str = "ticker
     per_key = local.groupBy(key).agg(F.max_by("__g", ts).alias("G"), F.max("__h").alias("H"))
     order = Window.orderBy(key)
     prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_key.select(
-        key,
-        F.coalesce(F.product("G").over(prior), F.lit(1.0)).alias("P"),
-    )
-    prefix = prefix.join(per_key, key).withColumn("PH", F.col("P") * F.col("H"))
-    prefix = prefix.withColumn("M", F.max("PH").over(prior)).select(key, "P", "M")
+
+    def log(growth: str) -> Column:
+        return F.when(F.col(growth) > 0, F.log(growth)).otherwise(float("-inf"))
+
+    # Growth over many tickers leaves the double range, so levels are carried as logarithms.
+    prefix = per_key.select(key, "H", F.coalesce(F.sum(log("G")).over(prior), F.lit(0.0)).alias("P"))
+    prefix = prefix.withColumn("M", F.max(F.col("P") + log("H")).over(prior)).select(key, "P", "M")
     joined = local.join(prefix, key)
-    level = F.col("P") * F.col("__g")
-    peak = F.greatest(F.col("M"), F.col("P") * F.col("__h"))
-    joined = joined.withColumn("__dd", ratio(level - peak, peak))
+    peak = F.greatest(F.col("M"), F.col("P") + log("__h"))
+    joined = joined.withColumn("__dd", F.exp(F.col("P") + log("__g") - peak) - 1)
     agg = joined.agg(*_return_aggs(r, "__dd")).filter(F.col("n_returns") > 0)
     return _finish_return_metrics(agg, [])
 

@@ -11,10 +11,10 @@ range while ``c**B`` is below 1e-20:
   over the window ``(key, block)`` ordered by time, ``e`` being the 1-based
   row in the block;
 * across blocks, ``y[t] = local[t] + c**e * Y``, where ``Y`` is the value at
-  the end of the previous block, read with a range frame over the block
-  number. ``Y`` equals that block's local end value plus ``c**B`` times older
-  history, a term below double precision, so the result is the sequential
-  one to rounding.
+  the end of the previous block: that block's local end value plus those of
+  all blocks before it, damped by ``c**B`` for each block between. They are
+  read with range frames over the block number. However small, old terms
+  count: a ratio of two recurrences keeps its value on a flat series.
 
 Several recurrences over the same row index share one block column, so they
 share one sort; the frame over the block number needs no further sort. No
@@ -91,10 +91,14 @@ def linear_scans(
         term = F.when(F.col(index).isNotNull(), b)
         df = df.withColumn(loc, F.pow(F.lit(c), e) * F.sum(F.pow(F.lit(c), -e) * term).over(in_block))
         locs.append((out, c, loc))
-    prev_block = Window.partitionBy(*keys).orderBy(blk).rangeBetween(-1, -1)
+    by_block = Window.partitionBy(*keys).orderBy(blk)
     for out, c, loc in locs:
-        carry = F.last(F.when(e == float(size), F.col(loc)), ignorenulls=True).over(prev_block)
-        df = df.withColumn(f"__{out}_carry", carry)
+        # Every earlier block's end counts, damped by the blocks between, until its weight leaves the double range.
+        ends, weight, back = F.lit(0.0), 1.0, 1
+        while weight > 0.0:
+            end = F.last(F.when(e == float(size), F.col(loc)), ignorenulls=True).over(by_block.rangeBetween(-back, -back))
+            ends, weight, back = ends + F.coalesce(end, F.lit(0.0)) * F.lit(weight), c ** (size * back), back + 1
+        df = df.withColumn(f"__{out}_carry", ends)
     for out, c, loc in locs:
         value = F.col(loc) + F.pow(F.lit(c), e) * F.coalesce(F.col(f"__{out}_carry"), F.lit(0.0))
         df = df.withColumn(out, F.when(F.col(index).isNotNull(), value)).drop(loc, f"__{out}_carry")

@@ -12,26 +12,20 @@ up exactly where the last commit ended, and repeating a run changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import scratch_path
+from tickloom.session import read_if_present, scratch_path
 from tickloom.sources.feed import BAR_COLUMNS, PRICE_COLUMNS, latest_deliveries
 
+#: Tasks, and so files, that a month's bars are written by.
+WRITERS_PER_MONTH = 16
 STORE_COLUMNS = ["ticker", "ts", *PRICE_COLUMNS, "volume", "fetched_at", "fetch_id"]
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def last_commit(spark: SparkSession, store_dir: str):
     """``(fetched_at, fetch_id)`` of the last committed run, or None."""
-    commits = _read(spark, f"{store_dir}/_commits")
+    commits = read_if_present(spark, f"{store_dir}/_commits")
     if commits is None:
         return None
     row = commits.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m")).first()["m"]
@@ -58,7 +52,7 @@ def merge_deliveries(spark: SparkSession, feed: DataFrame, store_dir: str, until
     months = [r["month"] for r in new.select("month").distinct().collect()]
     data = f"{store_dir}/bars"
     merged_input = new
-    stored = _read(spark, data)
+    stored = read_if_present(spark, data)
     if stored is not None:
         old = stored.filter(F.col("month").isin(months)).select(*STORE_COLUMNS, "month")
         merged_input = old.unionByName(new)
@@ -69,7 +63,7 @@ def merge_deliveries(spark: SparkSession, feed: DataFrame, store_dir: str, until
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
-        .repartition("month")
+        .repartition("month", F.pmod(F.xxhash64("ticker"), F.lit(WRITERS_PER_MONTH)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -103,10 +103,10 @@ def read_print_bars(spark: SparkSession, out_dir: str) -> DataFrame:
 def latest_price_state(prints: DataFrame) -> DataFrame:
     """Streaming last price (greatest ts, then print_id), volume and count per ticker.
 
-    Redeliveries are identical rows with the same receive time, so a
-    watermark on ``received_at`` bounds the de-duplication state.
+    All print ids stay in state, so a redelivered print counts once however
+    late it comes, and prints that arrive out of order are never discarded.
     """
-    deduped = valid_prints(prints).withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["print_id"])
+    deduped = valid_prints(prints).dropDuplicates(["print_id"])
     last = F.max_by(F.struct("ts", "price"), F.struct("ts", "print_id"))
     agg = deduped.groupBy("ticker").agg(last.alias("last"), F.sum("size").alias("volume"), F.count(F.lit(1)).alias("n_prints"))
     return agg.select(

@@ -1,8 +1,7 @@
 """Keep the trade-log P&L summary current as the sheet grows.
 
-The stream of appended rows is de-duplicated by ``log_row_id`` (a redelivered
-row is identical, so a watermark on ``logged_at`` bounds that state), typed,
-and reduced by one global streaming aggregate. Every micro-batch rewrites
+The stream of appended rows is de-duplicated by ``log_row_id``, typed, and
+reduced by one global streaming aggregate. Every micro-batch rewrites
 the two summary tables from the aggregate's current value.
 """
 
@@ -17,7 +16,8 @@ from tickloom.sources.trade_log import read_trade_log
 
 
 def summary_state(log_rows: DataFrame) -> DataFrame:
-    deduped = log_rows.withWatermark("logged_at", "1 hour").dropDuplicatesWithinWatermark(["log_row_id"])
+    # All ids stay in state: files may land in any order, and a watermark would discard the older rows.
+    deduped = log_rows.dropDuplicates(["log_row_id"])
     pnl = F.col("pnl")
     return read_trade_log(deduped).agg(
         F.sum(pnl).alias("pnl_sum"),
