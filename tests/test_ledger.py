@@ -220,6 +220,13 @@ def test_return_metrics_hand_series(spark):
     assert pooled.total_return == pytest.approx(g2[-1] - 1)
 
 
+def test_pooled_drawdown_survives_growth_beyond_the_double_range(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"A{i:04d}", start, 1.0) for i in range(1100)] + [("B", start, 1.0), ("B", start + dt.timedelta(days=1), -0.5)]
+    returns = spark.createDataFrame(rows, "ticker string, ts timestamp, ret double")
+    assert mt.pooled_return_metrics(returns).first().max_drawdown == pytest.approx(-0.5)
+
+
 def test_later_bars_never_change_earlier_trades(spark, sf001):
     bars = q.feed_bars(spark, sf001)
     cut = dt.datetime(2024, 9, 30)
