@@ -220,6 +220,16 @@ def test_return_metrics_hand_series(spark):
     assert pooled.total_return == pytest.approx(g2[-1] - 1)
 
 
+def test_longest_drawdown_hand_worked(spark):
+    start = dt.datetime(2024, 1, 1)
+    series = {"A": [100, 110, 99, 105, 110, 108], "B": [100, 100, 101], "C": [100, 90, 80]}
+    rows = [(k, start + dt.timedelta(days=i), float(e)) for k, values in series.items() for i, e in enumerate(values)]
+    found = {r.ticker: r for r in mt.longest_drawdown(spark.createDataFrame(rows, "ticker string, ts timestamp, equity double"), ["ticker"]).collect()}
+    assert (found["A"].longest_run, found["A"].run_start.day, found["A"].run_end.day, found["A"].recovered) == (2, 3, 4, True)
+    assert tuple(found["B"])[1:] == (0, None, None, None)
+    assert (found["C"].longest_run, found["C"].recovered) == (2, False)
+
+
 def test_pooled_drawdown_survives_growth_beyond_the_double_range(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(f"A{i:04d}", start, 1.0) for i in range(1100)] + [("B", start, 1.0), ("B", start + dt.timedelta(days=1), -0.5)]

@@ -270,3 +270,34 @@ def performance_report(metrics: DataFrame, key: str = "ticker") -> DataFrame:
         F.concat(fixed_text(F.col("value") * 100, 2), F.lit("%"))
     )
     return long.withColumn("text", text)
+
+
+def longest_drawdown(equity: DataFrame, keys: list[str], ts: str = "ts") -> DataFrame:
+    """The longest unbroken run of bars below the highest earlier equity, per group.
+
+    Of equally long runs the earliest counts. ``recovered`` says whether a bar
+    follows the run; without a run its length is 0 and the rest is null.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts)
+    level = F.round("equity", 4)
+    peak = F.max(level).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = equity.select(*keys, F.col(ts).alias("at"), F.coalesce(level < peak, F.lit(False)).alias("under"))
+    in_order = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        marked.withColumn("run", F.count_if(~F.col("under")).over(in_order))
+        .groupBy(*keys, "run")
+        .agg(
+            F.count_if("under").alias("bars"),
+            F.min(F.when(F.col("under"), F.col("at"))).alias("first"),
+            F.max(F.when(F.col("under"), F.col("at"))).alias("last"),
+            F.max("at").alias("end"),
+        )
+    )
+    best = F.max_by(F.struct("bars", "first", "last"), F.struct("bars", -F.coalesce(F.unix_micros("first"), F.lit(0))))
+    return runs.groupBy(*keys).agg(best.alias("run"), F.max("end").alias("end")).select(
+        *keys,
+        F.col("run.bars").alias("longest_run"),
+        F.col("run.first").alias("run_start"),
+        F.col("run.last").alias("run_end"),
+        (F.col("end") > F.col("run.last")).alias("recovered"),
+    )

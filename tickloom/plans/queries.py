@@ -233,6 +233,16 @@ def drawdown_series(spark: SparkSession, root: str) -> DataFrame:
     return with_equity(risk_ledger(spark, root)).select("ticker", "ts", "equity", "drawdown")
 
 
+def drawdown_duration(spark: SparkSession, root: str) -> DataFrame:
+    """The longest time under water of each ticker's equity, for both strategies."""
+    bars = feed_bars(spark, root)
+    equities = [
+        with_equity(ledger).select(F.lit(name).alias("strategy"), "ticker", "ts", "equity")
+        for name, ledger in (("multi_factor", risk_managed_ledger(bars)), ("rsi_trend", all_in_ledger(bars)))
+    ]
+    return mt.longest_drawdown(equities[0].unionByName(equities[1]), ["strategy", "ticker"])
+
+
 ROUND_TRIP_COLUMNS = [
     "ticker", "side", "entry_ts", "exit_ts", "entry_price", "exit_price", "quantity", "pnl", "is_open",
 ]
