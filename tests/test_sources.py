@@ -9,6 +9,7 @@ from tickloom.operators.resample import resample_bars, return_quantiles
 from tickloom.plans import queries as q
 from tickloom.sources import bar_files as bfiles
 from tickloom.sources import feed as fd
+from tickloom.sources import feed_merge as fm
 from tickloom.sources import prints as pr
 from tickloom.sources import trade_log as tl
 
@@ -221,3 +222,34 @@ def test_other_intervals_and_explicit_universe(spark):
     inst = spark.createDataFrame([("A", True), ("B", False)], "ticker string, in_universe boolean")
     assert [r.ticker for r in fd.select_universe_window(feed, inst).collect()] == ["A"]
     assert [r.ticker for r in fd.select_universe_window(feed, inst, tickers=["B"]).collect()] == ["B"]
+
+
+def test_quoted_csv_fields_keep_their_columns(spark, tmp_path):
+    # Made-up lines with commas and doubled quotes inside quoted fields.
+    (tmp_path / "CCC_XX.csv").write_text('Date,Close,"High",Low,Open,Volume\n,x,x,x,x,x\n"2024-01-02","1,010.5","11 ""hi""",9.0,"9.5",100\n')
+    row = bfiles.read_csv_folder(spark, str(tmp_path)).filter(F.col("line_no") == 3).first()
+    assert (row.raw_date, row.raw_close, row.raw_high, row.raw_open, row.raw_volume) == ("2024-01-02", "1,010.5", '11 "hi"', "9.5", "100")
+
+
+def test_merge_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    day, t0, t1 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 18), dt.datetime(2024, 1, 3, 18)
+    feed = _feed(spark, [
+        ("A", day, 1.0, 2.0, 0.5, 1.5, 10, 1, t0),
+        ("B", day, 1.0, 2.0, 0.5, 1.4, 10, 1, t0),
+        ("A", day, 1.0, 2.0, 0.5, 1.7, 10, 2, t1),
+    ])
+    store = str(tmp_path / "store")
+    closes = lambda: sorted((r.ticker, r.close) for r in fm.read_store_bars(spark, store).collect())
+    assert fm.merge_deliveries(spark, feed, store, until=t0) == 2
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(fm, "record_commit", stop)
+        with pytest.raises(RuntimeError):
+            fm.merge_deliveries(spark, feed, store)
+    assert closes() == [("A", 1.5), ("B", 1.4)]
+    assert fm.merge_deliveries(spark, feed, store) == 1
+    assert closes() == [("A", 1.7), ("B", 1.4)]
+    assert fm.merge_deliveries(spark, feed, store) == 0
