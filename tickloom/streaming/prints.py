@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.prints import valid_prints
 
-LATE_AFTER = "4 hours"
 LATE_SECONDS = 4 * 3600
 
 
@@ -44,12 +43,13 @@ def current_rows(spark: SparkSession, changes_path: str, key: list[str]) -> Data
 def minute_bars(prints: DataFrame) -> DataFrame:
     """Streaming one-minute bars; late prints excluded, redeliveries counted once.
 
-    The watermark trails the greatest trade time by four hours; a print at
-    most four hours late is never behind it, because every print that arrived
-    before it was traded no later than this one was received.
+    A print is late by its own delay, never by what else has arrived: there is
+    no watermark, so a print stamped in the future cannot push others out, and
+    files may land in any order. Print ids and bars therefore stay in state,
+    for which long-running streams should use the RocksDB state store.
     """
     fresh = valid_prints(prints).filter(~_late(F.col("ts"), F.col("received_at")))
-    deduped = fresh.withWatermark("ts", LATE_AFTER).dropDuplicatesWithinWatermark(["print_id"])
+    deduped = fresh.dropDuplicates(["print_id"])
     order = F.struct("ts", "print_id")
     bars = deduped.groupBy("ticker", F.window("ts", "1 minute")).agg(
         F.min_by("price", order).alias("open"),
@@ -74,7 +74,11 @@ def minute_bars(prints: DataFrame) -> DataFrame:
 
 
 def start_print_bars(prints: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the bar query and the late-print query over a streaming print source."""
+    """Start the bar query and the late-print query over a streaming print source.
+
+    ``late_prints`` lists each valid print that came too late for its bar once;
+    cancelled and non-positive prints belong to no bar and are not listed.
+    """
     trigger = trigger or {"availableNow": True}
     bars = (
         minute_bars(prints)
@@ -87,6 +91,7 @@ def start_print_bars(prints: DataFrame, out_dir: str, checkpoint_dir: str, trigg
     late = (
         valid_prints(prints)
         .filter(_late(F.col("ts"), F.col("received_at")))
+        .dropDuplicates(["print_id"])
         .writeStream.format("parquet")
         .option("path", f"{out_dir}/late_prints")
         .option("checkpointLocation", f"{checkpoint_dir}/late")
