@@ -58,8 +58,7 @@ def test_round_trips_and_mark_to_market(spark):
     state = _ledger(df, size=1.0, capital=100.0)
     trips = lg.round_trips(lg.trades(state)).orderBy("entry_ts").collect()
     assert [(t.quantity, t.pnl, t.is_open) for t in trips] == [(10, pytest.approx(20.0), False), (10, None, True)]
-    last = spark.createDataFrame([("AAA.XA", 15.0)], "ticker string, close double")
-    mtm = lg.mark_to_market(lg.round_trips(lg.trades(state)), last).first()
+    mtm = lg.mark_to_market(state).first()
     assert (mtm.quantity, mtm.market_value, mtm.unrealized_pnl) == (10, 150.0, pytest.approx(40.0))
 
 

@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import stack
@@ -64,3 +65,12 @@ def test_stack_keeps_duplicates_and_fills_missing(spark):
     b = spark.createDataFrame([("A", 1.0, 5)], "ticker string, close double, volume bigint")
     rows = stack([a, b, a]).collect()
     assert len(rows) == 3 and sorted(r.volume is None for r in rows) == [False, True, True]
+
+
+@pytest.mark.parametrize("job", [q.all_in_trades, q.risk_managed_trades, q.round_trips, q.mark_to_market, q.pooled_return_metrics])
+def test_ledger_runs_once(spark, sf0001, job):
+    assert len(re.findall(r"^\(\d+\) FlatMapGroupsInArrow", _plan(job(spark, sf0001)), re.M)) == 1
+
+
+def test_feed_is_shuffled_once_for_all_features(spark, sf0001):
+    assert len(re.findall(r"^\(\d+\) Exchange", _plan(q.engineer_features(spark, sf0001)), re.M)) == 1

@@ -36,7 +36,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tickloom.functions.columns import is_true, ratio, series_window
+from tickloom.functions.columns import is_true, series_window
 
 SCAN_INPUT = ["ts", "close", "enter", "leave", "size", "capital", "stop", "take", "reenter"]
 
@@ -240,42 +240,23 @@ def ledger_input(
 
 
 def trades(ledger: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """One row per action: ``seq, ts, action, price, shares, pnl`` (pnl NULL on BUY)."""
-    keys = list(keys)
-    sells = ledger.filter(F.col("sell_shares").isNotNull()).select(
-        *keys,
-        F.col("sell_seq").alias("seq"),
-        "ts",
-        F.lit("SELL").alias("action"),
-        F.col("close").alias("price"),
-        F.col("sell_shares").alias("shares"),
-        F.col("sell_pnl").alias("pnl"),
-    )
-    buys = ledger.filter(F.col("buy_shares").isNotNull()).select(
-        *keys,
-        F.col("buy_seq").alias("seq"),
-        "ts",
-        F.lit("BUY").alias("action"),
-        F.col("close").alias("price"),
-        F.col("buy_shares").alias("shares"),
-        F.lit(None).cast("double").alias("pnl"),
-    )
-    return sells.unionByName(buys)
+    """One row per action: ``seq, ts, action, price, shares, pnl`` (pnl NULL on BUY).
 
+    A bar can hold a SELL and a BUY; both come from one pass over the ledger.
+    """
 
-def equity_curve(ledger: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Cash, position, equity = cash + position * close, and one-bar equity return.
+    def action(side: str, pnl: Column) -> Column:
+        return F.struct(
+            F.col(f"{side}_seq").alias("seq"),
+            F.lit(side.upper()).alias("action"),
+            F.col(f"{side}_shares").alias("shares"),
+            pnl.cast("double").alias("pnl"),
+        )
 
-    The walk computes equity and return in time order; a ledger without them
-    gets them from a window over each series.
-    """
-    keys = list(keys)
-    if "equity" not in ledger.columns:
-        ledger = ledger.withColumn("equity", F.col("cash") + F.col("position") * F.col("close"))
-    if "ret" not in ledger.columns:
-        prev = F.lag("equity", 1).over(series_window(keys, "ts"))
-        ledger = ledger.withColumn("ret", ratio(F.col("equity"), prev) - 1)
-    return ledger.select(*keys, "ts", "cash", "position", "equity", "ret")
+    both = F.array(action("sell", F.col("sell_pnl")), action("buy", F.lit(None)))
+    acted = ledger.filter(F.col("sell_shares").isNotNull() | F.col("buy_shares").isNotNull())
+    rows = acted.select(*keys, "ts", F.col("close").alias("price"), F.inline(both))
+    return rows.filter(F.col("shares").isNotNull()).select(*keys, "seq", "ts", "action", "price", "shares", "pnl")
 
 
 def round_trips(trade_rows: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -312,18 +293,17 @@ def with_trade_pnl(round_trip_rows: DataFrame) -> DataFrame:
     ).withColumn("is_open", F.col("exit_ts").isNull())
 
 
-def mark_to_market(trips: DataFrame, last_bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Open positions valued at the latest close."""
-    keys = list(keys)
-    open_pos = trips.filter("is_open").select(
-        *keys, F.col("quantity"), F.col("entry_price").alias("avg_price")
-    )
-    priced = open_pos.join(last_bars.select(*keys, F.col("close").alias("price")), keys)
-    return priced.select(
+def mark_to_market(ledger: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Positions open after each series' last bar, valued at its close."""
+    last = ledger.groupBy(*keys).agg(F.max_by(F.struct("position", "entry_price", "close"), "ts").alias("last"))
+    held = last.select(
         *keys,
-        "quantity",
-        "avg_price",
-        "price",
+        F.col("last.position").alias("quantity"),
+        F.col("last.entry_price").alias("avg_price"),
+        F.col("last.close").alias("price"),
+    ).filter(F.col("quantity") > 0)
+    return held.select(
+        "*",
         (F.col("quantity") * F.col("price")).alias("market_value"),
         ((F.col("price") - F.col("avg_price")) * F.col("quantity")).alias("unrealized_pnl"),
     )

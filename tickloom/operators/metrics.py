@@ -141,29 +141,35 @@ def return_metrics(returns: DataFrame, r: str = "ret", keys: Sequence[str] = ("t
 def pooled_return_metrics(returns: DataFrame, r: str = "ret", key: str = "ticker", ts: str = "ts") -> DataFrame:
     """Return statistics over all groups' returns laid end to end in key order.
 
-    Each ticker is reduced to its total growth G and its highest running
-    growth H; a prefix over the (small) per-ticker table gives, for ticker i,
-    the growth before it P and the peak before it M. A row's pooled
-    drawdown is then P*g / max(M, P*h) - 1 with its ticker-local running
-    growth g and peak h, so no window ever spans all bars.
+    One pass reduces the returns to a row per ticker and a row over all. A
+    ticker's deepest pooled drawdown is the deeper of its own and of its
+    lowest growth against the peak of the tickers before it, so only the rows
+    per ticker are put in order. Growth over many tickers leaves the double
+    range, so levels across tickers are carried as logarithms.
     """
-    rows = returns.filter(F.col(r).isNotNull())
     w = running(key, ts)
-    local = rows.withColumn("__g", F.product(F.lit(1.0) + F.col(r)).over(w)).withColumn("__h", F.max("__g").over(w))
-    per_key = local.groupBy(key).agg(F.max_by("__g", ts).alias("G"), F.max("__h").alias("H"))
-    order = Window.orderBy(key)
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
+    local = returns.filter(F.col(r).isNotNull()).withColumn("__g", F.product(F.lit(1.0) + F.col(r)).over(w))
+    local = local.withColumn("__h", F.max("__g").over(w)).withColumn("__dd", ratio(F.col("__g"), F.col("__h")) - 1)
+    sums = local.rollup(key).agg(
+        *_return_aggs(r, "__dd"),
+        F.grouping(key).alias("pooled"),
+        F.max_by("__g", ts).alias("end"),
+        F.max("__h").alias("high"),
+        F.min("__g").alias("low"),
+    )
 
     def log(growth: str) -> Column:
         return F.when(F.col(growth) > 0, F.log(growth)).otherwise(float("-inf"))
 
-    # Growth over many tickers leaves the double range, so levels are carried as logarithms.
-    prefix = per_key.select(key, "H", F.coalesce(F.sum(log("G")).over(prior), F.lit(0.0)).alias("P"))
-    prefix = prefix.withColumn("M", F.max(F.col("P") + log("H")).over(prior)).select(key, "P", "M")
-    joined = local.join(prefix, key)
-    peak = F.greatest(F.col("M"), F.col("P") + log("__h"))
-    joined = joined.withColumn("__dd", F.exp(F.col("P") + log("__g") - peak) - 1)
-    agg = joined.agg(*_return_aggs(r, "__dd")).filter(F.col("n_returns") > 0)
+    prior = Window.partitionBy("pooled").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    level = sums.withColumn("start", F.coalesce(F.sum(log("end")).over(prior), F.lit(0.0)))
+    level = level.withColumn("peak", F.max(F.col("start") + log("high")).over(prior))
+    deepest = F.least("max_drawdown", F.exp(F.col("start") + log("low") - F.col("peak")) - 1)
+    names = ["n_returns", *[m for m in RETURN_METRICS if m not in ("sharpe", "max_drawdown")]]
+    agg = level.agg(
+        F.min(F.when(F.col("pooled") == 0, deepest)).alias("max_drawdown"),
+        *[F.max_by(name, "pooled").alias(name) for name in names],
+    ).filter(F.col("n_returns") > 0)
     return _finish_return_metrics(agg, [])
 
 

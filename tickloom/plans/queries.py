@@ -58,8 +58,12 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_bars_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strict cleaning: files with an unparsable date yield nothing; lines missing any field are dropped."""
-    bars, _failed = bf.clean_bars_strict(read_table(spark, root, "bar_files"))
+    """Strict cleaning: files with an unparsable date yield nothing; lines missing any field are dropped.
+
+    The failed files are written as a table, each with its first bad line.
+    """
+    bars, failed = bf.clean_bars_strict(read_table(spark, root, "bar_files"))
+    failed.write.parquet(scratch_path(spark, "failed-bar-files"))
     return bars
 
 
@@ -255,9 +259,7 @@ def round_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_to_market(spark: SparkSession, root: str) -> DataFrame:
     """Open positions valued at each ticker's latest close."""
-    bars = feed_bars(spark, root)
-    trips = lg.round_trips(lg.trades(risk_managed_ledger(bars)))
-    return lg.mark_to_market(trips, fd.latest_bar(bars))
+    return lg.mark_to_market(risk_ledger(spark, root))
 
 
 def backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -404,8 +406,10 @@ def direction_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Complete feature rows with their label, all tickers stacked."""
-    return fx.training_set(feed_bars(spark, root))
+    """Complete feature rows with their label, all tickers stacked, written once for repeated fits."""
+    path = scratch_path(spark, "training-set")
+    fx.training_set(feed_bars(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +418,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, root: str) -> DataFrame:
-    return fx.time_split(training_set(spark, root).persist())
+    return fx.time_split(training_set(spark, root))
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
@@ -424,7 +428,7 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five expanding validation folds over the training rows."""
-    train = _split_rows(spark, root).filter(F.col("split") == "train").persist()
+    train = _split_rows(spark, root).filter(F.col("split") == "train")
     return fx.time_series_folds(train).select("ticker", "ts", "test_fold")
 
 
@@ -441,13 +445,20 @@ def select_features_anova(spark: SparkSession, root: str) -> DataFrame:
     return fx.select_features(fx.anova_f_scores(rows.filter(F.col("split") == "train")))
 
 
-# Fitted final models per (application, root): the model queries of one
-# session share a single training run instead of refitting it each time.
+# Fitted final models per application and state of the feed: the model queries of
+# one session share a single training run until the feed's files change.
 _RUNS: dict = {}
 
 
+def _feed_state(spark: SparkSession, root: str) -> int | None:
+    """A fingerprint of the feed's files, their sizes and modification times."""
+    fields = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(f"{root.rstrip('/')}/daily_bars.parquet").select(F.xxhash64(*fields).alias("file"))
+    return files.distinct().agg(F.bit_xor("file")).first()[0]
+
+
 def _final_run(spark: SparkSession, root: str):
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, root, _feed_state(spark, root))
     if key not in _RUNS:
         _RUNS[key] = dm.train_all(feed_bars(spark, root), with_cv=False)
     return _RUNS[key]

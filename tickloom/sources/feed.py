@@ -2,10 +2,10 @@
 
 The feed re-sends and revises bars, so a bar is the *latest delivery* of its
 ``(ticker, ts)``: greatest ``fetched_at``, then greatest ``fetch_id``. The
-deduplication is a ``max_by`` aggregate on ``(ticker, ts)`` with a map-side
-partial step, so any number of copies of one bar collapse before the shuffle
-and no ticker's deliveries meet in one task. The per-ticker windows
-downstream then exchange the deduplicated bars, one row per ticker and day.
+deduplication is a ``max_by`` aggregate on ``(ticker, ts)`` over deliveries
+partitioned by ticker. The per-ticker windows downstream need that partitioning
+anyway, so the feed is shuffled once: a bar has few copies, and a ticker's
+deliveries are bounded by its trading days.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     """
     value = F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume", "fetched_at", "fetch_id"]])
     order = F.struct("fetched_at", "fetch_id")
-    latest = feed.groupBy("ticker", "ts").agg(F.max_by(value, order).alias("d"))
+    latest = feed.repartition("ticker").groupBy("ticker", "ts").agg(F.max_by(value, order).alias("d"))
     out = latest.select(
         "ticker",
         "ts",
