@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.operators import metrics as mt
+from tickloom.operators import sweep as sw
 from tickloom.plans import jobs
 from tickloom.plans import queries as q
-from tickloom.plans.strategies import all_in_ledger, with_equity
+from tickloom.plans.strategies import all_in_ledger, multi_factor_strategy, with_equity
 from tickloom.session import read_table, scratch_path
 from tickloom.sources import bar_files as bfiles
 
@@ -70,11 +71,45 @@ def test_alert_messages(spark):
     assert got == ["BUY signal for A.X at 12.35"]
 
 
-def test_chunked_sweep_equals_single_broadcast(spark, sf0001, monkeypatch):
+def test_sweep_does_not_depend_on_how_sets_are_grouped(spark, sf0001):
     bars = q.feed_bars(spark, sf0001)
     params = read_table(spark, sf0001, "strategy_params")
-    whole = jobs.strategy_parameter_sweep(spark, bars, params)
-    monkeypatch.setattr(jobs, "SWEEP_BROADCAST_ROWS", 20)
-    chunked = jobs.strategy_parameter_sweep(spark, bars, params)
-    rows = lambda df: sorted((r.strategy_id, r.ticker, r.n_sells, round(r.final_value, 6)) for r in df.collect())
-    assert rows(whole) == rows(chunked)
+    rows = lambda n: sorted(map(tuple, sw.sweep(bars, params, sw.backtest_metrics, sw.METRIC_FIELDS, n).collect()))
+    assert rows(64) == rows(5)
+
+
+def test_sweep_trades_match_the_ledger_at_looser_thresholds(spark, sf0001):
+    """A set that trades often gives the trades, profits and metrics of the strategy run by itself."""
+    bars = q.feed_bars(spark, sf0001)
+    params = spark.createDataFrame(
+        [(7, "multi_factor", 60.0, 65.0, 10, 30, 0.03, 0.04, 0.5, 1e6)],
+        "strategy_id bigint, kind string, rsi_oversold double, rsi_overbought double, sma_short int, sma_long int,"
+        " stop_loss double, take_profit double, position_fraction double, initial_capital double",
+    )
+    strategy = multi_factor_strategy(60.0, 65.0, 1e6, 0.5, 0.03, 0.04, 10, 30)
+    ledger = with_equity(strategy.ledger(bars)).cache()
+    want = _by_ticker(mt.ledger_metrics(ledger, 1e6))
+    got = _by_ticker(jobs.strategy_parameter_sweep(bars, params))
+    assert sum(r.n_sells for r in want.values()) > 10 and set(got) == set(want)
+    for ticker in want:
+        _same_metrics(got[ticker], want[ticker])
+    rules = jobs.trade_attribution(bars, params).collect()
+    assert sum(r.n_trades for r in rules) == sum(r.n_sells for r in want.values())
+    assert sum(r.total_pnl for r in rules) == pytest.approx(ledger.agg(F.sum("sell_pnl")).first()[0])
+    assert {r.entry_rule for r in rules} <= {"rsi", "band", "both"} and {"stop", "target"} <= {r.exit_rule for r in rules}
+    ledger.unpersist()
+
+
+def test_walk_forward_uses_only_the_year_before(spark, sf0001):
+    bars, params = q.feed_bars(spark, sf0001), read_table(spark, sf0001, "strategy_params")
+    runs = sw.sweep(bars, params, sw.yearly_returns, sw.YEAR_FIELDS).toPandas()
+    scores = runs.groupby(["year", "strategy_id"]).total_return.mean().round(8)
+    rows = {r.year: r for r in q.walk_forward_selection(spark, sf0001).collect()}
+    years = sorted(runs.year.unique())
+    assert sorted(rows) == [y for y in years if y - 1 in years]
+    for year, row in rows.items():
+        before = scores[year - 1]
+        assert row.strategy_id == min(before[before == before.max()].index)
+        assert (row.train_return, row.test_return) == (pytest.approx(before.max()), pytest.approx(scores[year][row.strategy_id]))
+        assert row.best_return == pytest.approx(scores[year].max())
+        assert row.n_tickers == runs[runs.year == year].ticker.nunique()

@@ -152,6 +152,15 @@ def walk(ts, close, enter, leave, size, capital, stop, take, reenter) -> dict:
     }
 
 
+def equity_path(state: dict, close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equity of a walked series, its one-bar return and its drawdown from the running peak (NaN: undefined)."""
+    equity = state["cash"] + state["position"] * close
+    prev = np.concatenate([[np.nan], equity[:-1]])
+    ret = np.divide(equity, prev, out=np.full(len(close), np.nan), where=(prev != 0) & ~np.isnan(prev)) - 1.0
+    peak = np.maximum.accumulate(equity)
+    return equity, ret, np.divide(equity - peak, peak, out=np.full(len(close), np.nan), where=peak != 0)
+
+
 def _scan_table(table: pa.Table, keys: list[str]) -> pa.Table:
     """One group as an Arrow table in, its per-bar ledger state out."""
     n = table.num_rows
@@ -183,11 +192,7 @@ def _scan_table(table: pa.Table, keys: list[str]) -> pa.Table:
         values, mask = state[name]
         out[name] = pa.array(values, typ, mask=mask)
     out["capital"] = pa.array(np.full(n, float(const("capital"))), pa.float64())
-    equity = state["cash"] + state["position"] * close
-    prev = np.concatenate([[np.nan], equity[:-1]])
-    ret = np.divide(equity, prev, out=np.full(n, np.nan), where=(prev != 0) & ~np.isnan(prev)) - 1.0
-    peak = np.maximum.accumulate(equity)
-    drawdown = np.divide(equity - peak, peak, out=np.full(n, np.nan), where=peak != 0)
+    equity, ret, drawdown = equity_path(state, close)
     out["equity"] = pa.array(equity, pa.float64())
     out["ret"] = pa.array(ret, pa.float64(), mask=np.isnan(ret))
     out["drawdown"] = pa.array(drawdown, pa.float64(), mask=np.isnan(drawdown))

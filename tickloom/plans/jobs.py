@@ -7,15 +7,14 @@ reuse and independent of the lineage that produced it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import cmp_value, fixed_text, is_true
+from tickloom.functions.columns import cmp_value, fixed_text
 from tickloom.operators import indicators as ind
 from tickloom.operators import ledger as lg
 from tickloom.operators import metrics as mt
+from tickloom.operators import sweep as sw
 from tickloom.operators.signals import rsi_trend_signal, simple_indicator_set
 from tickloom.plans.strategies import (
     ALL_IN_CASH,
@@ -156,76 +155,41 @@ def csv_strategy_run(raw_lines: DataFrame, initial_cash: float = ALL_IN_CASH) ->
     return out.unionByName(total)
 
 
-# Most parameter sets one broadcast carries; larger tables are swept in chunks.
-SWEEP_BROADCAST_ROWS = 10_000
-
-
-def _sweep_chunk(ind_bars: DataFrame, params: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    def pick(col: str) -> F.Column:
-        return F.coalesce(*[F.when(F.col(col) == n, F.col(f"sma_{n}")) for n in lengths])
-
-    kinds = ind_bars.withColumn("kind", F.explode(F.array(F.lit("rsi_trend"), F.lit("multi_factor"))))
-    joined = kinds.join(F.broadcast(params), "kind")
-    rsi = F.when(F.col("kind") == "rsi_trend", F.col("rsi_simple")).otherwise(F.col("rsi_wilder"))
-    df = joined.withColumn("rsi", rsi).withColumn("s_short", pick("sma_short")).withColumn("s_long", pick("sma_long"))
-    up = cmp_value("s_short") > cmp_value("s_long")
-    down = cmp_value("s_short") < cmp_value("s_long")
-    oversold = cmp_value("rsi") < F.col("rsi_oversold")
-    overbought = cmp_value("rsi") > F.col("rsi_overbought")
-    above = is_true(F.col("close") > cmp_value("vwap"))
-    mf_long = (oversold | (F.col("close") < cmp_value("bb_lower"))) & up & above
-    enter = F.when(F.col("kind") == "rsi_trend", oversold & up).otherwise(mf_long)
-    leave = overbought | down
-    staged = lg.ledger_input(
-        df,
-        enter,
-        leave,
-        size=F.col("position_fraction"),
-        capital=F.col("initial_capital"),
-        stop=F.col("stop_loss"),
-        take=F.col("take_profit"),
-        reenter=F.col("kind") == "multi_factor",
+def strategy_parameter_sweep(bars: DataFrame, params: DataFrame) -> DataFrame:
+    """Backtest every parameter set on every ticker; metrics per (strategy, ticker)."""
+    return sw.sweep(bars, params, sw.backtest_metrics, sw.METRIC_FIELDS)
+
+
+def trade_attribution(bars: DataFrame, params: DataFrame) -> DataFrame:
+    """Closed trades of every multi-factor set by the rules that opened and closed them."""
+    trades = sw.sweep(bars, params.where(F.col("kind") == "multi_factor"), sw.closed_trades, sw.TRADE_FIELDS)
+    return trades.groupBy("strategy_id", "entry_rule", "exit_rule").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.count_if(F.col("pnl") > 0).alias("n_wins"),
+        F.sum("pnl").alias("total_pnl"),
+        F.avg("trade_return").alias("mean_return"),
     )
-    keys = ("strategy_id", "ticker")
-    return mt.ledger_metrics(lg.run_ledger(staged, keys), None, keys)
 
 
-def strategy_parameter_sweep(spark: SparkSession, bars: DataFrame, params: DataFrame) -> DataFrame:
-    """Backtest every parameter set on every ticker; metrics per (strategy, ticker).
+def walk_forward_selection(spark: SparkSession, bars: DataFrame, params: DataFrame, out_dir: str) -> DataFrame:
+    """Choose each year's parameter set on the year before and report how it then did.
 
-    Indicators are computed once per bar for every moving-average length in
-    the parameter table; each bar then meets the parameter sets of both
-    kinds through a broadcast equi-join on ``kind``. The parameter table is
-    counted first: beyond :data:`SWEEP_BROADCAST_ROWS` rows it is swept in
-    chunks of that size, each broadcast. The ledger groups are
-    ``(strategy_id, ticker)``, clustered by the ticker exchange the windows
-    already made.
+    A set's score for a year is its mean return over the tickers with bars in
+    it. The scores are written below ``out_dir``, since choosing a set and
+    looking up how it did both read them.
     """
-    lengths = sorted(
-        {r[0] for r in params.select("sma_short").union(params.select("sma_long")).distinct().collect()}
+    runs = sw.sweep(bars, params, sw.yearly_returns, sw.YEAR_FIELDS)
+    runs.groupBy("year", "strategy_id").agg(
+        F.round(F.avg("total_return"), 8).alias("score"), F.count(F.lit(1)).alias("n_tickers")
+    ).write.parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    best = scores.groupBy("year").agg(
+        F.max_by("strategy_id", F.struct("score", -F.col("strategy_id"))).alias("strategy_id"), F.max("score").alias("best")
     )
-    df = ind.with_rsi_simple(bars, name="rsi_simple")
-    for n in lengths:
-        df = ind.with_sma(df, n, name=f"sma_{n}")
-    df = ind.with_bollinger(df)
-    df = ind.with_vwap(df)
-    df = ind.with_rsi_wilder(df, name="rsi_wilder")
-    cols = ["ticker", "ts", "close", "rsi_simple", "rsi_wilder", "bb_upper", "bb_lower", "vwap"] + [f"sma_{n}" for n in lengths]
-    ind_bars = df.select(*cols)
-    p = params.select(
-        "strategy_id", "kind", "rsi_oversold", "rsi_overbought", "sma_short", "sma_long",
-        "stop_loss", "take_profit", "position_fraction", "initial_capital",
+    chosen = best.select((F.col("year") + 1).alias("year"), "strategy_id", F.col("best").alias("train_return"))
+    return chosen.join(scores, ["year", "strategy_id"]).join(best.select("year", "best"), "year").select(
+        "year", "strategy_id", "train_return", F.col("score").alias("test_return"), F.col("best").alias("best_return"), "n_tickers"
     )
-    n = p.count()
-    if n <= SWEEP_BROADCAST_ROWS:
-        return _sweep_chunk(ind_bars, p, lengths)
-    chunks = (n + SWEEP_BROADCAST_ROWS - 1) // SWEEP_BROADCAST_ROWS
-    ranked = p.withColumn("__chunk", F.pmod(F.xxhash64("strategy_id"), F.lit(chunks)))
-    out = None
-    for c in range(chunks):
-        part = _sweep_chunk(ind_bars, ranked.filter(F.col("__chunk") == c).drop("__chunk"), lengths)
-        out = part if out is None else out.unionByName(part)
-    return out
 
 
 def macd_crossover_strategy(fraction: float = 0.5, stop: float = 0.08, capital: float = RISK_CAPITAL) -> lg.Strategy:

@@ -385,7 +385,18 @@ def csv_strategy_run(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Backtest metrics of every strategy parameter set on every ticker."""
-    return jobs.strategy_parameter_sweep(spark, feed_bars(spark, root), read_table(spark, root, "strategy_params"))
+    return jobs.strategy_parameter_sweep(feed_bars(spark, root), read_table(spark, root, "strategy_params"))
+
+
+def trade_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of every multi-factor parameter set by the rules that opened and closed its trades."""
+    return jobs.trade_attribution(feed_bars(spark, root), read_table(spark, root, "strategy_params"))
+
+
+def walk_forward_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's parameter set, chosen on the year before, and how it then performed."""
+    params = read_table(spark, root, "strategy_params")
+    return jobs.walk_forward_selection(spark, feed_bars(spark, root), params, scratch_path(spark, "walk-forward"))
 
 
 def custom_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Keep clean bars and RSI-trend signals current as feed deliveries stream in.
 
-Each micro-batch of deliveries is stored by ``(ticker, batch_id)``; a
-retried batch overwrites its own partitions. For every ticker touched by the
-batch, the current bars are rebuilt from that ticker's stored deliveries
-(partition pruning reads only those tickers) and its signals are recomputed;
+Each micro-batch of deliveries is stored by ``batch_id``; a retried batch
+overwrites its own partition. For every ticker touched by the batch, the
+current bars are rebuilt from its stored deliveries and its signals recomputed;
 rows at or after the earliest changed bar are written as a new version, with
 tombstones for bars whose latest delivery is no longer usable. The current
 signal table is the latest version of every ``(ticker, ts)``.
@@ -31,14 +30,13 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, out_d
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker", "batch_id")
+        .partitionBy("batch_id")
         .parquet(deliveries)
     )
     changed = batch.groupBy("ticker").agg(F.min("ts").alias("since"))
-    tickers = [r["ticker"] for r in changed.select("ticker").collect()]
-    if not tickers:
+    if batch.isEmpty():
         return
-    stored = spark.read.parquet(deliveries).filter(F.col("ticker").isin(tickers)).drop("batch_id")
+    stored = spark.read.parquet(deliveries).join(changed, "ticker", "left_semi").drop("batch_id")
     current = latest_deliveries(stored)
     bars = current.filter("usable").select("ticker", "ts", "open", "high", "low", "close", "volume")
     signals = rsi_trend_signal(simple_indicator_set(bars)).withColumn("deleted", F.lit(False))

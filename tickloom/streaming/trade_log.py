@@ -57,6 +57,6 @@ def start_trade_log_summary(log_rows: DataFrame, out_dir: str, checkpoint_dir: s
 
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    pnl = spark.read.parquet(f"{out_dir}/pnl_summary")
-    ratio_table = spark.read.parquet(f"{out_dir}/win_ratio")
-    return pnl.join(ratio_table.select("win_ratio"), how="inner").select("total_pnl", "wins", "losses", "win_ratio")
+    """The current summary, from one of its tables, so a reader never mixes two micro-batches."""
+    share = F.coalesce(F.round(ratio(F.col("wins"), F.col("wins") + F.col("losses")), 4), F.lit(0.0))
+    return spark.read.parquet(f"{out_dir}/pnl_summary").select("total_pnl", "wins", "losses", share.alias("win_ratio"))
