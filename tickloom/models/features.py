@@ -101,6 +101,25 @@ def time_split(train: DataFrame, train_fraction: float = 0.8, ts: str = "ts") ->
     return train.withColumn("split", split)
 
 
+def symbol_order_split(rows: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """Label rows 'train' or 'test' by a cut-off taken in ticker order.
+
+    The cut-off is the ts at position trunc(fraction * n) of the rows laid end
+    to end by ticker, then ts, so it may lie anywhere in time. Prefer
+    :func:`time_split`; this one reproduces results that were split this way.
+    """
+    prior = Window.orderBy("ticker").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    position = int(train_fraction * rows.count())
+    spans = sizes.select("ticker", "n", F.coalesce(F.sum("n").over(prior), F.lit(0)).alias("start"))
+    span = spans.where((F.col("start") <= position) & (F.col("start") + F.col("n") > position)).first()
+    if span is None:
+        return rows.withColumn("split", F.lit("train"))
+    own = rows.where(F.col("ticker") == span["ticker"]).select("ts").orderBy("ts")
+    cutoff = F.lit(own.offset(position - span["start"]).first()["ts"]).cast("timestamp")
+    return rows.withColumn("split", F.when(F.col("ts") <= cutoff, "train").otherwise("test"))
+
+
 def time_series_folds(train_rows: DataFrame, folds: int = 5, ts: str = "ts") -> DataFrame:
     """Expanding folds: fold f tests rows in [b_f, b_(f+1)) and trains on ts < b_f.
 

@@ -307,3 +307,59 @@ def longest_drawdown(equity: DataFrame, keys: list[str], ts: str = "ts") -> Data
         F.col("run.last").alias("run_end"),
         (F.col("end") > F.col("run.last")).alias("recovered"),
     )
+
+
+def downside_metrics(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sortino ratio against a target return of 0, and gross profit over gross loss of the closed trades.
+
+    Gains count as 0 in the downside deviation but stay in its mean. A group
+    without losing trades has no profit factor.
+    """
+    level = F.round("equity", 4)
+    previous = F.lag(level).over(Window.partitionBy(*keys).orderBy("ts"))
+    rows = ledger.select(*keys, F.col("sell_pnl").alias("pnl"), (ratio(level, previous) - 1).alias("r"))
+    r, pnl = F.col("r"), F.col("pnl")
+    agg = rows.groupBy(*keys).agg(
+        (F.sqrt(F.avg(F.when(r < 0, r * r).when(r >= 0, 0.0))) * SQRT_YEAR).alias("downside_deviation"),
+        (F.avg(r) * TRADING_DAYS).alias("annual"),
+        F.coalesce(F.sum(F.when(pnl > 0, pnl)), F.lit(0.0)).alias("gross_profit"),
+        F.coalesce(F.sum(F.when(pnl < 0, -pnl)), F.lit(0.0)).alias("gross_loss"),
+    )
+    return agg.select(
+        *keys,
+        "downside_deviation",
+        _sharpe(F.col("annual"), F.col("downside_deviation")).alias("sortino"),
+        "gross_profit",
+        "gross_loss",
+        ratio("gross_profit", "gross_loss").alias("profit_factor"),
+    )
+
+
+#: The printed report: headings, and the metrics below each as (name, column).
+REPORT_SECTIONS = [
+    ("Return Metrics:", [("Total Return", "total_return"), ("Annualized Return", "annualized_return"), ("Volatility", "volatility")]),
+    ("Risk-Adjusted Metrics:", [("Sharpe Ratio", "sharpe"), ("Max Drawdown", "max_drawdown")]),
+    ("Win/Loss Analysis:", [("Win Rate", "win_rate"), ("Avg Win", "avg_win"), ("Avg Loss", "avg_loss")]),
+]
+
+
+def _report_value(name: str) -> Column:
+    value, places, unit = (F.col(name), 3, "") if name == "sharpe" else (F.col(name) * 100, 2, "%")
+    number = (
+        F.when(value.isNull() | F.isnan(value), "nan")
+        .when(value == float("inf"), "inf")
+        .when(value == float("-inf"), "-inf")
+        .otherwise(F.format_string(f"%.{places}f", value))
+    )
+    return F.format_string("%8s", F.concat(number, F.lit(unit)))
+
+
+def report_page(metrics: DataFrame, title: str = "=== Portfolio Performance Report ===") -> DataFrame:
+    """The printable report of one row of return metrics: ``line_no`` from 1, and ``text``."""
+    lines = [F.lit(title)]
+    for heading, entries in REPORT_SECTIONS:
+        lines += [F.lit(""), F.lit(heading)]
+        lines += [F.concat(F.lit(f"  {name + ':':<21}"), _report_value(column)) for name, column in entries]
+    return metrics.select(F.posexplode(F.array(*lines)).alias("pos", "text")).select(
+        (F.col("pos") + 1).alias("line_no"), "text"
+    )

@@ -17,6 +17,7 @@ from tickloom.operators import indicators as ind
 from tickloom.operators import ledger as lg
 from tickloom.operators import metrics as mt
 from tickloom.operators import resample as rs
+from tickloom.operators.correlations import pair_correlations
 from tickloom.operators.signals import (
     multi_factor_indicator_set,
     multi_factor_signal,
@@ -237,14 +238,20 @@ def drawdown_series(spark: SparkSession, root: str) -> DataFrame:
     return with_equity(risk_ledger(spark, root)).select("ticker", "ts", "equity", "drawdown")
 
 
+def _both_ledgers(spark: SparkSession, root: str) -> DataFrame:
+    bars = feed_bars(spark, root)
+    multi_factor = with_equity(risk_managed_ledger(bars)).withColumn("strategy", F.lit("multi_factor"))
+    return multi_factor.unionByName(with_equity(all_in_ledger(bars)).withColumn("strategy", F.lit("rsi_trend")))
+
+
 def drawdown_duration(spark: SparkSession, root: str) -> DataFrame:
     """The longest time under water of each ticker's equity, for both strategies."""
-    bars = feed_bars(spark, root)
-    equities = [
-        with_equity(ledger).select(F.lit(name).alias("strategy"), "ticker", "ts", "equity")
-        for name, ledger in (("multi_factor", risk_managed_ledger(bars)), ("rsi_trend", all_in_ledger(bars)))
-    ]
-    return mt.longest_drawdown(equities[0].unionByName(equities[1]), ["strategy", "ticker"])
+    return mt.longest_drawdown(_both_ledgers(spark, root), ["strategy", "ticker"])
+
+
+def sortino_profit_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Sortino ratio and profit factor of each ticker, for both strategies."""
+    return mt.downside_metrics(_both_ledgers(spark, root), ["strategy", "ticker"])
 
 
 ROUND_TRIP_COLUMNS = [
@@ -297,6 +304,20 @@ def performance_report(spark: SparkSession, root: str) -> DataFrame:
     return mt.performance_report(return_metrics(spark, root))
 
 
+def portfolio_report(spark: SparkSession, root: str) -> DataFrame:
+    """The printable report of the pooled returns and of the daily portfolio."""
+    pages = [("pooled", pooled_return_metrics(spark, root)), ("daily", portfolio_return_metrics(spark, root))]
+    pooled, daily = (mt.report_page(metrics).select(F.lit(basis).alias("basis"), "line_no", "text") for basis, metrics in pages)
+    return pooled.unionByName(daily)
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of every two watch-list tickers move together."""
+    watched = read_table(spark, root, "instruments").where("in_universe").select("ticker")
+    returns = ind.with_returns(feed_bars(spark, root), periods=(1,)).join(watched, "ticker", "left_semi")
+    return pair_correlations(returns, "return_1d")
+
+
 def net_profit(spark: SparkSession, root: str) -> DataFrame:
     """Cash and marked-to-market profit of the all-in strategy per ticker, plus a total."""
     return mt.net_profit(all_in_ledger(feed_bars(spark, root)), ALL_IN_CASH)
@@ -360,6 +381,16 @@ def trade_log_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
     return tl.distinct_trades(read_trade_log(spark, root))
 
 
+def trade_log_ticker_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers of old log rows that lack one; the whole log is written anew with them filled in."""
+    log = read_table(spark, root, "trade_log")
+    path = scratch_path(spark, "repaired-log")
+    tl.find_missing_tickers(tl.read_trade_log(log), feed_bars(spark, root)).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    tl.fill_tickers(log, found).write.parquet(f"{path}/log")
+    return found
+
+
 def trade_log_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rewrites the P&L and win-ratio tables from the whole trade log."""
     out = scratch_path(spark, "trade-log-summary")
@@ -437,6 +468,11 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
     return _split_rows(spark, root).select("ticker", "ts", "split")
 
 
+def symbol_order_split(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows split at the 80% position in ticker order, to compare with models split this way."""
+    return fx.symbol_order_split(training_set(spark, root)).select("ticker", "ts", "split")
+
+
 def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five expanding validation folds over the training rows."""
     train = _split_rows(spark, root).filter(F.col("split") == "train")
