@@ -246,3 +246,32 @@ def test_later_bars_never_change_earlier_trades(spark, sf001):
     state = with_equity(rsi_trend_strategy().ledger(bars))
     bad = state.filter(F.abs(F.col("equity") - (F.col("cash") + F.col("position") * F.col("close"))) > 1e-6)
     assert bad.count() == 0
+
+
+def test_risk_managed_reports_hand_worked(spark):
+    """Stop, re-entry on the same bar, target, an exit by rule at break-even, and an open position."""
+    closes = [10.0, 9.0, 10.0, 12.0, 12.0, 11.0, 12.0]
+    enters = [True, True, False, True, False, True, False]
+    exits = [False, False, False, False, True, False, False]
+    state = _ledger(_series(spark, closes, enters, exits), size=0.5, capital=1000.0, stop=0.05, take=0.10, reenter=True).cache()
+    trades = lg.trades(state)
+    assert [(t.action, t.shares, t.price, t.pnl) for t in trades.orderBy("seq").collect()] == [
+        ("BUY", 50, 10.0, None), ("SELL", 50, 9.0, -50.0), ("BUY", 52, 9.0, None), ("SELL", 52, 10.0, 52.0),
+        ("BUY", 41, 12.0, None), ("SELL", 41, 12.0, 0.0), ("BUY", 45, 11.0, None),
+    ]
+    trips = lg.round_trips(trades).orderBy("entry_ts").collect()
+    assert [(t.quantity, t.pnl, t.is_open) for t in trips] == [(50, -50.0, False), (52, 52.0, False), (41, 0.0, False), (45, None, True)]
+    assert tuple(lg.mark_to_market(state).first())[1:] == (45, 11.0, 12.0, 540.0, 45.0)
+    equity = np.array([1000.0, 950.0, 1002.0, 1002.0, 1002.0, 1002.0, 1047.0])
+    assert [r.equity for r in state.orderBy("ts").collect()] == list(equity)
+    returns = equity[1:] / equity[:-1] - 1
+    volatility = returns.std(ddof=1) * math.sqrt(252)
+    m = mt.ledger_metrics(state, 1000.0).first()
+    assert (m.total_return, m.max_drawdown, m.win_rate, m.n_sells) == (pytest.approx(0.047), pytest.approx(-0.05), pytest.approx(1 / 3), 3)
+    assert m.sharpe == pytest.approx(returns.mean() * 252 / volatility)
+    e = mt.equity_metrics(state, 1000.0).first()
+    annual = 1.047 ** (252 / 6) - 1
+    assert (e.annualized_return, e.sharpe, e.total_trades) == (pytest.approx(annual), pytest.approx(annual / volatility), 3)
+    r = mt.return_metrics(state).first()
+    assert (r.total_return, r.win_rate, r.avg_loss) == (pytest.approx(0.047), pytest.approx(1 / 3), pytest.approx(-0.05))
+    state.unpersist()

@@ -102,6 +102,39 @@ def test_planted_signal_is_learned(spark):
         assert acc > 0.85, (kind, acc)
 
 
+def test_logistic_fit_equals_newton_solution(spark):
+    """Coefficients of a class-balanced fit with an L2 penalty of 1/2 against Newton steps in NumPy."""
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 3)) * [1.0, 5.0, 0.2] + [0.0, 2.0, -1.0]
+    y = (rng.random(400) < 1 / (1 + np.exp(-x[:, 0] - 0.1 * x[:, 1]))).astype(int)
+    base = dt.datetime(2020, 1, 1)
+    names = ["rsi", "macd", "atr"]
+    rows = [("A", base + dt.timedelta(days=i), int(y[i]), *map(float, x[i])) for i in range(len(y))]
+    train = spark.createDataFrame(rows, "ticker string, ts timestamp, label int, rsi double, macd double, atr double")
+    prep = dm.Prepared(train, train, train, names, None, fx.scaling_stats(train, names))
+    fitted = dm.fit("logistic", prep).stages[-1]
+
+    z = np.column_stack([(x - x.mean(axis=0)) / x.std(axis=0), np.ones(len(y))])
+    weight = len(y) / (2 * np.bincount(y)[y])
+    penalty = np.diag([1.0, 1.0, 1.0, 0.0])
+    w = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + penalty, z.T @ (weight * (p - y)) + penalty @ w)
+    assert [*fitted.coefficients, fitted.intercept] == pytest.approx(list(w), abs=1e-6)
+
+
+def test_evaluation_report_and_best_model_ties(spark):
+    labels = [(1, 0.9), (1, 0.8), (1, 0.2), (0, 0.7), (0, 0.1)]
+    rows = [(m, p, int(p > 0.5), y) for m in ("random_forest", "logistic") for y, p in labels]
+    scores = dm.evaluate(spark.createDataFrame(rows, "model string, probability_up double, prediction int, label int"))
+    up = scores.where("model = 'logistic' and label_class = 'up'").first()
+    assert (up.precision, up.recall, up.f1, up.support, up.accuracy) == (pytest.approx(2 / 3), pytest.approx(2 / 3), pytest.approx(2 / 3), 3, 0.6)
+    macro = scores.where("model = 'logistic' and label_class = 'macro avg'").first()
+    assert (macro.precision, macro.support) == (pytest.approx((2 / 3 + 1 / 2) / 2), 5)
+    assert dm.best_model(scores).first().model == "logistic"
+
+
 def test_saved_model_predicts_the_same(spark, prep):
     model = dm.fit("logistic", prep, QUICK)
     before = dm.predict(model, prep.test, "logistic").select("ticker", "ts", "probability_up")

@@ -71,7 +71,8 @@ def test_missing_tickers_come_from_the_log_then_from_closes(spark):
     assert [tuple(r)[1:] for r in found.orderBy("log_row_id").collect()] == [
         ("A", "log", 1), (None, "ambiguous", 2), ("D", "bar", 1), (None, "unmatched", 0), ("D", "bar", 1),
     ]
-    filled = {r.log_row_id: r.ticker for r in tl.fill_tickers(log, found).collect()}
+    filled = {r.log_row_id: r.ticker for r in tl.fill_tickers(log, found.union(found)).collect()}
+    assert tl.fill_tickers(log, found.union(found)).count() == len(rows)
     assert filled == {1: "A", 2: "A", 3: "B", 4: "C", 10: "A", 11: None, 12: "D", 13: None, 14: "D"}
 
 

@@ -232,7 +232,3 @@ def with_macd(
             f"ema_{slow}", F.when(idx >= slow, F.col(es))
         )
     return df.drop(ef, es, "__macd_y")
-
-
-def drop_helpers(df: DataFrame) -> DataFrame:
-    return drop_blocks(df).drop(IDX)

@@ -306,7 +306,10 @@ def performance_report(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_report(spark: SparkSession, root: str) -> DataFrame:
     """The printable report of the pooled returns and of the daily portfolio."""
-    pages = [("pooled", pooled_return_metrics(spark, root)), ("daily", portfolio_return_metrics(spark, root))]
+    path = scratch_path(spark, "equity")
+    with_equity(risk_ledger(spark, root)).write.parquet(path)
+    equity = spark.read.parquet(path)
+    pages = [("pooled", mt.pooled_return_metrics(equity)), ("daily", mt.portfolio_return_metrics(equity, RISK_CAPITAL))]
     pooled, daily = (mt.report_page(metrics).select(F.lit(basis).alias("basis"), "line_no", "text") for basis, metrics in pages)
     return pooled.unionByName(daily)
 
