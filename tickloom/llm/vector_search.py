@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a shard, queries compared with a shard at a time, and vectors in a leaf.
 SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 8192, 256
+#: Rounding error of distances, as a share of the vectors' length: roots of differences keep half the digits.
+ROUNDING = 1e-6
 
 
 class VantageTree:
@@ -64,7 +66,7 @@ class VantageTree:
                 low, high, child = half
                 gap = np.maximum(low - far, far - high)
                 worst = np.sqrt(np.maximum(0, self.square + lengths[who] - 2 * scores[who, -1]))
-                near = who[gap <= reach * worst + 1e-9]
+                near = who[gap <= reach * worst + ROUNDING * np.sqrt(self.square + lengths[who])]
                 if len(near):
                     visit(child, near)
 
