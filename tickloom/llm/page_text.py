@@ -39,6 +39,10 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end an open paragraph.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
+)
 #: Elements that make a region, the first two also around other regions.
 ARTICLES, CONTAINERS = ("article", "main"), ("body", "div", "section", "table")
 #: Width of the smoothing, in lines, and the share of the best ratio that content reaches.
@@ -53,7 +57,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[bool, int]]] = []
         self.text: list[str] = []
         self.tags, self.regions = 0, 0
-        self.skipped, self.depth = "", 0
+        self.left_out: list[str] = []  # the element being left out and what is open inside it
         self.open: list[tuple[str, tuple[bool, int]]] = []
 
     def end_line(self) -> None:
@@ -65,13 +69,13 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if self.skipped:
-            if tag == self.skipped and tag not in ("p", "li"):
-                self.depth += 1
-                return
-            if tag != self.skipped:
+        if self.left_out:
+            if not (self.left_out == ["p"] and tag in PARAGRAPH_ENDS or self.left_out == ["li"] == [tag]):
+                follows = tag in ("p", "li") and self.left_out[-1] == tag  # a new paragraph or item ends the one before
+                if not follows and tag not in VOID and (tag not in INLINE or tag == self.left_out[0]):
+                    self.left_out.append(tag)
                 return
-            self.skipped = ""  # a new paragraph or item ends the one before
+            self.left_out = []
         if tag not in INLINE:
             self.end_line()
         inside = bool(self.open) and self.open[-1][1][0]
@@ -81,7 +85,7 @@ class _Lines(HTMLParser):
             tag in LEFT_OUT or hidden or marks & LEFT_OUT_MARKS or tag == "header" and not inside
         ):
             self.end_line()
-            self.skipped, self.depth = tag, 1
+            self.left_out = [tag]
         elif tag in ARTICLES or tag in CONTAINERS:
             self.regions += 1
             region = self.open[-1][1] if inside else (tag in ARTICLES, self.regions)
@@ -89,19 +93,21 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
+        names = [name for name, _ in self.open]
+        if self.left_out:
+            if tag in self.left_out:
+                del self.left_out[len(self.left_out) - 1 - self.left_out[::-1].index(tag) :]
+                return
+            if tag not in names and not (self.left_out[0] == "li" and tag in ("ol", "ul")):
+                return
+            self.left_out = []  # the element around it ends
         if tag not in INLINE:
             self.end_line()
-        names = [name for name, _ in self.open]
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag) :]
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.left_out:
             self.text.append(data)
 
 
