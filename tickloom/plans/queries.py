@@ -25,6 +25,7 @@ from tickloom.operators.signals import (
     rsi_trend_signal,
     simple_indicator_set,
 )
+from tickloom.operators.value_at_risk import value_at_risk
 from tickloom.plans.strategies import (
     ALL_IN_CASH,
     EQUITY_COLUMNS,
@@ -314,6 +315,15 @@ def portfolio_report(spark: SparkSession, root: str) -> DataFrame:
     return pooled.unionByName(daily)
 
 
+def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's value at risk of the all-in strategy's whole book, checked against the next day."""
+    path = scratch_path(spark, "holdings")
+    value = (F.col("position") * F.col("close")).alias("value")
+    state = ind.with_returns(all_in_ledger(feed_bars(spark, root)), periods=(1,))
+    state.select("ticker", "ts", value, "return_1d").write.parquet(path)
+    return value_at_risk(spark.read.parquet(path))
+
+
 def return_correlations(spark: SparkSession, root: str) -> DataFrame:
     """How closely the daily returns of every two watch-list tickers move together."""
     watched = read_table(spark, root, "instruments").where("in_universe").select("ticker")

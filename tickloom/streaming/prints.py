@@ -22,7 +22,8 @@ def _late(ts: F.Column, received: F.Column) -> F.Column:
     return (F.unix_micros(received) - F.unix_micros(ts)) > F.lit(LATE_SECONDS * 1_000_000)
 
 
-def _write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store a batch's changed rows as its own partition, which a retry of the batch overwrites."""
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -83,7 +84,7 @@ def start_print_bars(prints: DataFrame, out_dir: str, checkpoint_dir: str, trigg
     bars = (
         minute_bars(prints)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _write_changes(df, bid, f"{out_dir}/bar_changes"))
+        .foreachBatch(lambda df, bid: write_changes(df, bid, f"{out_dir}/bar_changes"))
         .option("checkpointLocation", f"{checkpoint_dir}/bars")
         .trigger(**trigger)
         .start()
@@ -128,7 +129,7 @@ def start_latest_prices(prints: DataFrame, out_dir: str, checkpoint_dir: str, tr
     return (
         latest_price_state(prints)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _write_changes(df, bid, f"{out_dir}/price_changes"))
+        .foreachBatch(lambda df, bid: write_changes(df, bid, f"{out_dir}/price_changes"))
         .option("checkpointLocation", f"{checkpoint_dir}/prices")
         .trigger(**trigger)
         .start()
