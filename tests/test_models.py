@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models import direction as dm
 from tickloom.models import features as fx
+from tickloom.models import scoring as sg
 from tickloom.plans import queries as q
 
 # Small ensembles: these tests exercise the machinery, not the model sizes.
@@ -148,6 +149,39 @@ def test_saved_model_predicts_the_same(spark, prep):
     assert meta.first().features == prep.features
 
 
+def test_daily_scores_use_the_model_stored_last_and_replace_the_day(spark, sf001, prep, tmp_path):
+    store, table = str(tmp_path / "models"), str(tmp_path / "scores")
+    assert sg.latest_model(spark, store) is None
+    for kind in ("random_forest", "logistic"):
+        path = f"{store}/{sg.new_version()}"
+        dm.save(spark, dm.fit(kind, prep, QUICK), kind, prep.features, 0.5, 0.5, path)
+        assert sg.latest_model(spark, store) == path
+    model, _ = dm.load(spark, path)
+    bars = q.feed_bars(spark, sf001)
+    day = bars.agg(F.max("ts")).first()[0]
+    tickers = sorted(r.ticker for r in bars.select("ticker").distinct().collect())
+    gone = [(tickers[0], False, None), (tickers[1], True, day.date())]
+    master = spark.createDataFrame(
+        [*gone, *[(t, True, None) for t in tickers[2:]], (tickers[2], True, None), ("no bars", True, None)],
+        "ticker string, in_universe boolean, delisted_on date",
+    )
+    watched = sg.listed_on(master, F.lit(day))
+    # A made-up newcomer with two bars has no complete features yet.
+    new = bars.where(F.col("ticker") == tickers[2]).orderBy(F.desc("ts")).limit(2).withColumn("ticker", F.lit("new"))
+    scores = sg.score_latest_bars(model, bars.unionByName(new), watched.union(new.select("ticker").distinct()))
+    for _ in range(2):
+        sg.write_scores(scores, F.lit(day), table)
+    rows = {r.ticker: r for r in sg.read_scores(spark, table).collect()}
+    assert sg.read_scores(spark, table).count() == len(rows)
+    assert sorted(rows) == sorted([*tickers[2:], "new"])
+    assert rows["new"].probability_up is None and rows["new"].prediction is None
+    latest = fx.engineer_features(bars).where(F.col("ts") == F.lit(day)).withColumn("label", F.lit(0))
+    for r in dm.predict(model, latest.dropna(subset=fx.FEATURES), "logistic").collect():
+        if r.ticker in rows:
+            assert rows[r.ticker].probability_up == pytest.approx(r.probability_up, abs=1e-9)
+            assert rows[r.ticker].prediction == int(r.probability_up > 0.5)
+
+
 def test_auc_matches_pairwise_count_on_many_scores(spark):
     rng = np.random.default_rng(3)
     p = np.round(rng.random(500), 3)

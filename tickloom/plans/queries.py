@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models import direction as dm
 from tickloom.models import features as fx
+from tickloom.models import scoring as sg
 from tickloom.operators import indicators as ind
 from tickloom.operators import ledger as lg
 from tickloom.operators import metrics as mt
@@ -35,7 +36,7 @@ from tickloom.plans.strategies import (
     with_equity,
 )
 from tickloom.plans import jobs
-from tickloom.session import read_table, scratch_path
+from tickloom.session import lasting_path, read_table, scratch_path
 from tickloom.sources import bar_files as bf
 from tickloom.sources import feed as fd
 from tickloom.sources import prints as pr
@@ -585,10 +586,27 @@ def save_model(spark: SparkSession, root: str) -> DataFrame:
     best = dm.best_model(run.scores).first()
     return dm.save(
         spark, run.models[best["model"]], best["model"], run.prep.features, best["accuracy"], best["auc"],
-        scratch_path(spark, "model"),
+        f"{lasting_path(spark, root, 'direction-models')}/{sg.new_version()}",
     )
 
 
+def next_day_direction_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted next-day move of every watch-list ticker, by the model stored last.
+
+    Only where no model is stored yet is one trained and stored first. The
+    scores are added to a table; a day's last run counts.
+    """
+    store, table = lasting_path(spark, root, "direction-models"), lasting_path(spark, root, "direction-scores")
+    if sg.latest_model(spark, store) is None:
+        save_model(spark, root)
+    model, _ = dm.load(spark, sg.latest_model(spark, store))
+    bars = feed_bars(spark, root)
+    day = F.lit(bars.agg(F.max("ts")).first()[0]).cast("timestamp")
+    watched = sg.listed_on(read_table(spark, root, "instruments"), day)
+    sg.write_scores(sg.score_latest_bars(model, bars, watched), day, table)
+    return sg.read_scores(spark, table).where(F.col("day") == day.cast("date")).drop("day")
+
+
 def direction_model_training(spark: SparkSession, root: str) -> DataFrame:
     """The whole model run: split, selection, validation, fits, scores and the saved best model."""
     return dm.direction_model_training(spark, feed_bars(spark, root), scratch_path(spark, "direction"))

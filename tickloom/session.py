@@ -8,6 +8,7 @@ the scan, where the cast is free.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -61,6 +62,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tickloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder below the checkpoint root for tables about ``root`` that later runs read again."""
+    return f"{checkpoint_root(spark)}/tickloom/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared checkpoint root."""
     sc = spark.sparkContext

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import nan_to_null
+from tickloom.session import cut_lineage
 
 BAR_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume"]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -177,6 +178,7 @@ def bar_feed_quality(feed: DataFrame, late_days: int = 7, quarantine_path: str |
         (F.col("first_fetch") > F.col("ts") + F.make_interval(days=F.lit(late_days))).alias("late"),
     )
     if quarantine_path is not None:
+        flagged = cut_lineage(flagged)  # the quarantine and the statistics read the same rows
         bad = flagged.filter(F.col("missing_close") | F.col("missing_volume") | F.col("inconsistent"))
         bad.select(
             *BAR_COLUMNS, "fetched_at", "fetch_id", "missing_close", "missing_volume", "inconsistent"
