@@ -15,6 +15,11 @@ from tickloom.operators.ledger import round_trips
 from tickloom.sources.prints import valid_prints
 from tickloom.streaming.prints import current_rows, write_changes
 
+STATE = (
+    "ticker string, entry_ts timestamp, entry_price double, shares bigint, last_price double, pnl double, "
+    "alert string, alert_ts timestamp, alert_price double"
+)
+
 
 def held_positions(trades: DataFrame) -> DataFrame:
     """One row per buy: its price and shares, and the days after which and until which it is held."""
@@ -75,4 +80,4 @@ def start_position_monitor(
 
 
 def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_rows(spark, f"{out_dir}/position_changes", ["ticker", "entry_ts"])
+    return current_rows(spark, f"{out_dir}/position_changes", ["ticker", "entry_ts"], STATE)

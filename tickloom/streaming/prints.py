@@ -33,9 +33,10 @@ def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def current_rows(spark: SparkSession, changes_path: str, key: list[str]) -> DataFrame:
-    """Latest version of every key in a batch-partitioned change table."""
-    changes = spark.read.parquet(changes_path)
+def current_rows(spark: SparkSession, changes_path: str, key: list[str], schema: str | None = None) -> DataFrame:
+    """Latest version of every key in a batch-partitioned change table; without any change yet, ``schema`` is needed."""
+    reader = spark.read.schema(f"{schema}, batch_id bigint") if schema else spark.read
+    changes = reader.parquet(changes_path)
     cols = [c for c in changes.columns if c not in key and c != "batch_id"]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
