@@ -1,18 +1,21 @@
 """The main text of web pages, from parser events and text-to-tag ratios.
 
 The standard library's parser streams a page's events into lines: runs of text
-between block tags, each with the number of tags it took. Elements that by
-their name, class, id or role hold menus, adverts, forms, comments and the
-like are left out. The lines' ratios of text to tags are smoothed with a
-Gaussian; regions whose smoothed ratio reaches a share of the best one are
-content. A region is a marked article where the page has one, else the nearest
-container, so a short paragraph stays with the longer ones around it.
+between block tags, each with the number of tags it took. The lines' ratios of
+text to tags, in which linked text counts little, are smoothed with a Gaussian;
+regions whose smoothed ratio reaches a share of the best one are content. A
+region is an article or else the nearest container, so a short paragraph stays
+with the longer ones around it; blocks of links are regions of their own.
+
+Elements that by their name, class, id or role hold menus, adverts, forms,
+comments and the like are left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,29 +46,58 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
-#: Elements that make a region, the first two also around other regions.
-ARTICLES, CONTAINERS = ("article", "main"), ("body", "div", "section", "table")
+#: Elements that make a region, and those that do so only as blocks of links.
+CONTAINERS, LISTS = frozenset("article body div form main section table".split()), frozenset("dl ol ul".split())
 #: Width of the smoothing, in lines, and the share of the best ratio that content reaches.
 SMOOTHING, CONTENT_SHARE = 2.0, 0.3
+#: What a linked character counts, and the links that make a block of links where they hold most of its text.
+LINKED, LEAST_LINKS = 0.1, 3
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An open container or list, and what is known of the text directly in it."""
+
+    tag: str
+    parent: _Element | None = None
+    article: _Element | None = None  #: the outermost article around it
+    inside: bool = False  #: in an article or main element
+    plain: int = 0
+    linked: int = 0
+    links: int = 0
+
+    def region(self) -> tuple[_Element, bool]:
+        """The element whose text is kept or dropped together with this one's, and whether it is smoothed apart."""
+        if self.tag != "article" and self.links >= LEAST_LINKS and self.linked > self.plain:
+            return self, True
+        if self.article:
+            return self.article, True
+        region = self
+        while region.tag in LISTS and region.parent:
+            region = region.parent
+        return region, False
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: text, tags before and in it, and its region."""
+    """Collects ``lines``: text, its length with linked text counting little, tags before and in it, and its element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[bool, int]]] = []
+        self.lines: list[tuple[str, float, int, _Element]] = []
         self.text: list[str] = []
-        self.tags, self.regions = 0, 0
+        self.tags, self.linked, self.in_link = 0, 0, False
         self.left_out: list[str] = []  # the element being left out and what is open inside it
-        self.open: list[tuple[str, tuple[bool, int]]] = []
+        self.open = [_Element("")]
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else (False, 0)))
+            element, linked = self.open[-1], min(self.linked, len(text))
+            element.plain += len(text) - linked
+            element.linked += linked
+            self.lines.append((text, len(text) - linked + LINKED * linked, self.tags, element))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -78,22 +110,26 @@ class _Lines(HTMLParser):
             self.left_out = []
         if tag not in INLINE:
             self.end_line()
-        inside = bool(self.open) and self.open[-1][1][0]
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        around = self.open[-1]
+        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())} & LEFT_OUT_MARKS
         hidden = any(k == "hidden" for k, _ in attrs)
-        if tag not in VOID and tag not in ("html", "body", *ARTICLES[1:]) and (
-            tag in LEFT_OUT or hidden or marks & LEFT_OUT_MARKS or tag == "header" and not inside
+        if tag not in VOID and tag not in ("html", "body", "main") and (
+            tag in LEFT_OUT or hidden or marks or tag == "header" and not around.inside
         ):
             self.end_line()
             self.left_out = [tag]
-        elif tag in ARTICLES or tag in CONTAINERS:
-            self.regions += 1
-            region = self.open[-1][1] if inside else (tag in ARTICLES, self.regions)
-            self.open.append((tag, region))
+        elif tag in CONTAINERS or tag in LISTS:
+            element = _Element(tag, around, around.article, around.inside or tag in ("article", "main"))
+            if tag == "article":
+                element.article = element.article or element
+            self.open.append(element)
+        elif tag == "a":
+            self.in_link = True
+            around.links += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        names = [name for name, _ in self.open]
+        names = [element.tag for element in self.open]
         if self.left_out:
             if tag in self.left_out:
                 del self.left_out[len(self.left_out) - 1 - self.left_out[::-1].index(tag) :]
@@ -103,12 +139,16 @@ class _Lines(HTMLParser):
             self.left_out = []  # the element around it ends
         if tag not in INLINE:
             self.end_line()
+        if tag == "a" or tag in names:
+            self.in_link = False
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag) :]
 
     def handle_data(self, data: str) -> None:
         if not self.left_out:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(" ".join(data.split()))
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -126,16 +166,20 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(region[0] for _, _, region in lines):
-        lines = [line for line in lines if line[2][0]]
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    best: dict[tuple[bool, int], float] = {}
-    for (_, _, region), ratio in zip(lines, ratios.tolist(), strict=True):
-        best[region] = max(best.get(region, 0.0), ratio)
+    regions = [element.region() for _, _, _, element in lines]
+    runs: dict[_Element | None, list[int]] = {}
+    for place, (region, apart) in enumerate(regions):
+        runs.setdefault(region if apart else None, []).append(place)
+    best: dict[_Element, float] = {}
+    for places in runs.values():
+        ratios = smoothed(np.array([lines[place][1] / max(1, lines[place][2]) for place in places]))
+        for place, ratio in zip(places, ratios.tolist(), strict=True):
+            region = regions[place][0]
+            best[region] = max(best.get(region, 0.0), ratio)
     least = CONTENT_SHARE * max(best.values())
-    return " ".join(text for text, _, region in lines if region[0] or best[region] >= least)
+    return " ".join(text for (text, *_), (region, _) in zip(lines, regions, strict=True) if best[region] >= least)
 
 
 def page_texts(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
