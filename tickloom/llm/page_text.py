@@ -8,7 +8,8 @@ region is an article or else the nearest container, so a short paragraph stays
 with the longer ones around it; blocks of links are regions of their own.
 
 Elements that by their name, class, id or role hold menus, adverts, forms,
-comments and the like are left out.
+comments and the like are left out. Layout wrappers carry such words as well, so
+they do not count on containers around the largest body of text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tickloom.llm.arrow import extended, utf8_rows
 
 #: Elements without article text.
 LEFT_OUT = frozenset(
-    "aside button datalist dialog embed footer form head iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button datalist dialog embed footer head iframe menu nav noscript object script select style svg template textarea".split()
 )
 #: Words in a class, id or role that mark such elements.
 LEFT_OUT_MARKS = frozenset(
@@ -46,12 +47,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: Elements that the head of a page can hold; any other one ends it.
+HEAD_PARTS = frozenset("base link meta noscript object script style template title".split())
 #: Elements that make a region, and those that do so only as blocks of links.
 CONTAINERS, LISTS = frozenset("article body div form main section table".split()), frozenset("dl ol ul".split())
+#: Marks of readers' comments, which can be longer than the article.
+COMMENT_MARKS = frozenset("comment comments disqus replies".split())
 #: Width of the smoothing, in lines, and the share of the best ratio that content reaches.
 SMOOTHING, CONTENT_SHARE = 2.0, 0.3
 #: What a linked character counts, and the links that make a block of links where they hold most of its text.
 LINKED, LEAST_LINKS = 0.1, 3
+#: What text in a marked container counts against unmarked text if no heading, article or main element speaks for it.
+MARKED = 0.1
 
 
 @dataclass(slots=True, eq=False)
@@ -61,7 +68,10 @@ class _Element:
     tag: str
     parent: _Element | None = None
     article: _Element | None = None  #: the outermost article around it
+    marked: _Element | None = None  #: the nearest marked container, itself included
+    mark: tuple | None = None  #: what a marked container shares with others of its kind
     inside: bool = False  #: in an article or main element
+    told: bool = False  #: a heading, article or main element speaks for its text
     plain: int = 0
     linked: int = 0
     links: int = 0
@@ -88,6 +98,7 @@ class _Lines(HTMLParser):
         self.tags, self.linked, self.in_link = 0, 0, False
         self.left_out: list[str] = []  # the element being left out and what is open inside it
         self.open = [_Element("")]
+        self.marked: list[_Element] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -102,7 +113,8 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if self.left_out:
-            if not (self.left_out == ["p"] and tag in PARAGRAPH_ENDS or self.left_out == ["li"] == [tag]):
+            ends_head = self.left_out[0] == "head" and (tag == "body" or self.left_out == ["head"] and tag not in HEAD_PARTS)
+            if not (ends_head or self.left_out == ["p"] and tag in PARAGRAPH_ENDS or self.left_out == ["li"] == [tag]):
                 follows = tag in ("p", "li") and self.left_out[-1] == tag  # a new paragraph or item ends the one before
                 if not follows and tag not in VOID and (tag not in INLINE or tag == self.left_out[0]):
                     self.left_out.append(tag)
@@ -114,15 +126,23 @@ class _Lines(HTMLParser):
         marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())} & LEFT_OUT_MARKS
         hidden = any(k == "hidden" for k, _ in attrs)
         if tag not in VOID and tag not in ("html", "body", "main") and (
-            tag in LEFT_OUT or hidden or marks or tag == "header" and not around.inside
+            tag in LEFT_OUT or hidden or marks and tag not in CONTAINERS or tag == "header" and not around.inside
         ):
             self.end_line()
             self.left_out = [tag]
         elif tag in CONTAINERS or tag in LISTS:
-            element = _Element(tag, around, around.article, around.inside or tag in ("article", "main"))
+            element = _Element(tag, around, around.article, around.marked, None, around.inside or tag in ("article", "main"), around.told)
+            if tag == "form" or marks and tag not in ("body", "main"):
+                names = dict(attrs).get("class") or ""
+                element.mark = (tag, names if marks & set(re.split(r"[^a-z]+", names.lower())) else len(self.marked))
+                element.marked, element.told = element, False
+                self.marked.append(element)
             if tag == "article":
                 element.article = element.article or element
+            element.told |= tag == "main" or tag == "article" and not marks & COMMENT_MARKS
             self.open.append(element)
+        elif tag == "h1":
+            around.told = True
         elif tag == "a":
             self.in_link = True
             around.links += 1
@@ -159,13 +179,37 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, kernel)[cut] / np.convolve(np.ones(len(ratios)), kernel)[cut]
 
 
+def unmarked(parser: _Lines) -> list[tuple[str, float, int, _Element]]:
+    """The lines outside of marked containers; the marks around the largest body of text do not count."""
+    plain, bodies = 0.0, {}
+    for _, length, _, element in parser.lines:
+        if element.marked:
+            body = bodies.setdefault((element.marked, element.article), [0.0, False])
+            body[0] += length
+            body[1] |= element.told
+        else:
+            plain += length
+    weights = {key: length * (1 if told else MARKED) for key, (length, told) in bodies.items()}
+    wrappers, largest = set(), max(weights, key=weights.__getitem__, default=None)
+    if largest and weights[largest] > plain:
+        at = largest[0]
+        while at:
+            wrappers.add(at.mark)
+            at = at.parent.marked
+    kept = {None}
+    for element in parser.marked:  # outer ones come first
+        if element.mark in wrappers and element.parent.marked in kept:
+            kept.add(element)
+    return [line for line in parser.lines if line[3].marked in kept]
+
+
 def main_text(html: str) -> str:
     """The content lines of a page, joined by spaces; white space within a line becomes one space."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = unmarked(parser)
     if not lines:
         return ""
     regions = [element.region() for _, _, _, element in lines]
