@@ -4,13 +4,15 @@ Texts are cut into sentences, and each is normalised: lower case, words and
 version numbers only. Sentences that licences are known for get an identifier,
 with the version they name. A licence rule is an ordered sequence of
 identifiers; rules are matched along a text's known sentences, longest first,
-so a full licence text is reported once and not by each of its sentences.
+so a full licence text is reported once and not by each of its sentences. SPDX
+lines name their licence themselves.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrow import utf8_rows
 
+_GNU = r"(?:.* )?is free software you can redistribute it and or modify it under the terms of (?:version (?P<w>[\d.]+) of )?the gnu "
+_FSF = r"general public license(?:.*? version (?P<v>\d[\d.]*).*| .*|)"
+_DATED = r"version (?P<v>[\d.]+)(?: \d+)? [a-z]+ \d{4}.*"
 #: Identifiers of known sentences and patterns of their normalised text; a group named v is the version.
 SENTENCES = {
     "apache-notice": r"(?:this \w+ is )?licensed under the apache license,? version (?P<v>[\d.]+)(?: the license)?.*",
@@ -29,6 +34,34 @@ SENTENCES = {
     "cc-by-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by (?P<v>[\d.]+).*",
     "cc-by-sa-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by sa (?P<v>[\d.]+).*",
     "cc-by-nc-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by nc (?P<v>[\d.]+).*",
+    "asf-notice": r"(?:the asf|.* foundation) licenses this file to you under the apache license version (?P<v>[\d.]+).*",
+    "apache-title": rf"apache license {_DATED}",
+    "apache-body": r"license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9.*",
+    "gpl-header": _GNU + _FSF,
+    "gpl-title": rf"gnu general public license {_DATED}",
+    "gpl-body": r"this license refers to version (?P<v>[\d.]+) of the gnu general public license",
+    "gpl-2-body": r"(?:0 )?this license applies to any program or other work which contains a notice .* under the terms of this general public license",
+    "lgpl-header": _GNU + "(?:lesser|library) " + _FSF,
+    "lgpl-title": rf"gnu (?:lesser|library) general public license {_DATED}",
+    "lgpl-body": r"(?:as used herein )?this license refers to version (?P<v>[\d.]+) of the gnu lesser general public license.*",
+    "agpl-notice": r"(?:this \w+ is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu affero general public license,? version (?P<v>[\d.]+).*",
+    "agpl-header": _GNU + "affero " + _FSF,
+    "agpl-title": rf"gnu affero general public license {_DATED}",
+    "agpl-body": r"this license refers to version (?P<v>[\d.]+) of the gnu affero general public license",
+    "terms-end": r"end of terms and conditions.*",
+    "mpl-title": r"mozilla public license version (?P<v>[\d.]+)",
+    "mpl-body": r"(?:[\d.]+ )?covered software means source code form to which the initial contributor has attached the notice in exhibit a.*",
+    "epl-notice": r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?(?P<v>[\d.]+).*",
+    "epl-title": r"eclipse public license (?:v |version )?(?P<v>[\d.]+)",
+    "epl-body": r"the accompanying program is provided under the terms of this eclipse public license.*",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that .*",
+    "cc0-notice": r"to the extent possible under law .* (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights to .*",
+    "cc0-title": r"(?:creative commons )?cc 0 (?P<v>[\d.]+) universal.*",
+    "unlicense-start": r"this is free and unencumbered software released into the public domain",
+    "unlicense-grant": r"anyone is free to copy modify publish use compile sell or distribute this software .*",
+    "cc-by-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution (?P<v>[\d.]+).*",
+    "cc-by-sa-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution share ?alike (?P<v>[\d.]+).*",
+    "cc-by-nc-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution non ?commercial (?P<v>[\d.]+).*",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "no-warranty": r"the software is provided as is without warranty of any kind.*",
@@ -36,55 +69,91 @@ SENTENCES = {
     "bsd-binary": r".*redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r".*neither the name of .* may be used to endorse or promote products.*",
 }
+
+
+def _parts(*names: str) -> list[tuple[str, ...]]:
+    """Rules for a text of which any part can be missing."""
+    return [rule for n in range(len(names), 0, -1) for rule in combinations(names, n) if rule != ("terms-end",)]
+
+
 #: Licences and the sentences that make them up, in order.
 RULES = {
     "MIT": [("mit-grant", "mit-condition", "no-warranty"), ("mit-grant", "mit-condition"), ("mit-notice",)],
     "BSD-3-Clause": [("bsd-source", "bsd-binary", "bsd-endorse")],
     "BSD-2-Clause": [("bsd-source", "bsd-binary")],
     "BSD": [("bsd-notice",)],
-    "Apache": [("apache-notice",)],
-    "GPL": [("gpl-notice",)],
-    "LGPL": [("lgpl-notice",)],
-    "MPL": [("mpl-notice",)],
-    "CC-BY": [("cc-by-notice",)],
-    "CC-BY-SA": [("cc-by-sa-notice",)],
-    "CC-BY-NC": [("cc-by-nc-notice",)],
+    "Apache": [*_parts("apache-title", "apache-body", "terms-end", "apache-notice"), ("asf-notice",)],
+    "GPL": [*_parts("gpl-title", "gpl-body", "terms-end", "gpl-header"), *_parts("gpl-title", "gpl-2-body", "terms-end", "gpl-header"), ("gpl-notice",)],
+    "LGPL": [*_parts("lgpl-title", "lgpl-body", "terms-end", "lgpl-header"), ("lgpl-notice",)],
+    "AGPL": [*_parts("agpl-title", "agpl-body", "terms-end", "agpl-header"), ("agpl-notice",)],
+    "MPL": _parts("mpl-title", "mpl-body", "mpl-notice"),
+    "EPL": [*_parts("epl-title", "epl-body"), ("epl-notice",)],
+    "ISC": [("isc-grant",)],
+    "CC0": _parts("cc0-title", "cc0-notice"),
+    "Unlicense": _parts("unlicense-start", "unlicense-grant"),
+    "CC-BY": [("cc-by-notice",), ("cc-by-name",)],
+    "CC-BY-SA": [("cc-by-sa-notice",), ("cc-by-sa-name",)],
+    "CC-BY-NC": [("cc-by-nc-notice",), ("cc-by-nc-name",)],
 }
 
 _PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 _ORDERED = sorted(((rule, licence) for licence, rules in RULES.items() for rule in rules), key=lambda r: -len(r[0]))
 #: Words of which every known sentence has one.
-_HINT = re.compile(r"licen[sc]|permission|redistribution|warranty|endorse|copyright", re.IGNORECASE)
-#: A sentence ends at a mark before white space, or at an empty line; notices stand on lines of their own.
-_SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?!\s*\n))+[.!?]*")
+_HINT = re.compile(r"licen[sc]|permission|redistribution|warranty|endorse|copyright|public domain|terms and conditions|anyone is free|cc0|covered software", re.IGNORECASE)
+#: A sentence ends at a mark before white space, but not in "v. 2", or at a line without words; notices stand on lines of their own.
+_SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|(?<=\bv)\.|\n(?![^\w\n]*\n))+[.!?]*")
+#: How known sentences over several lines begin, and how many lines they take at most.
+_OPENING = re.compile(r"(?:.* )?is free software|permission (?:is hereby|to use)|licensed|this (?:\w+ (?:is|and the)|source code)|the asf|to the extent|redistrib|(?:gnu|apache|mozilla|eclipse) .*license")
+MOST_LINES = 12
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
 
+def normalised(text: str) -> str:
+    """Words and version numbers in lower case."""
+    return " ".join(_WORD.findall(text.lower()))
+
+
 def sentence_id(sentence: str) -> tuple[str, str] | None:
     """The identifier and version of a known sentence."""
-    words = " ".join(_WORD.findall(sentence.lower()))
+    words = normalised(sentence)
     for name, pattern in _PATTERNS.items():
         if found := pattern.fullmatch(words):
-            return name, found.groupdict().get("v") or ""
+            groups = found.groupdict()
+            version = groups.get("w") or groups.get("v") or ""
+            return name, f"{version}-or-later" if version and "any later version" in words else version
     return None
 
 
+def known_lines(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """Known sentences that start on a line of their own among lines without full stops, and where they lie."""
+    lines, at, i = text.split("\n"), 0, 0
+    while i < len(lines):
+        taken, found = 1, sentence_id(lines[i])
+        if not found and _OPENING.match(normalised(lines[i])):
+            taken = min(MOST_LINES, len(lines) - i)
+            if not (found := sentence_id("\n".join(lines[i : i + taken]))):
+                taken = 1
+        part = "\n".join(lines[i : i + taken])
+        if found:
+            yield *found, at + len(part) - len(part.lstrip()), at + len(part.rstrip())
+        at += len(part) + 1
+        i += taken
+
+
 def find_licences(text: str) -> list[tuple[str, int, int]]:
     """Licences with their version, and where their notice starts and ends, in order."""
     if not _HINT.search(text):
         return []
     known = []
     for match in _SENTENCE.finditer(text):
-        if not _HINT.search(match.group()):
+        sentence, at = match.group(), match.start()
+        if not _HINT.search(sentence):
             continue
-        lines, at = [match.group()], match.start()
-        if not sentence_id(lines[0]):
-            lines = match.group().split("\n")  # a notice on its own line among lines without full stops
-        for line in lines:
-            if line.strip() and (found := sentence_id(line)):
-                start = at + len(line) - len(line.lstrip())
-                known.append((*found, start, at + len(line.rstrip())))
-            at += len(line) + 1
+        if found := sentence_id(sentence):
+            known.append((*found, at + len(sentence) - len(sentence.lstrip()), at + len(sentence.rstrip())))
+        else:
+            known += [(name, version, at + start, at + end) for name, version, start, end in known_lines(sentence)]
     licences, i = [], 0
     while i < len(known):
         for rule, licence in _ORDERED:
@@ -95,7 +164,8 @@ def find_licences(text: str) -> list[tuple[str, int, int]]:
                 break
         else:
             i += 1
-    return licences
+    licences += [(" ".join(m[1].split()), m.start(), m.end()) for m in _SPDX.finditer(text)]
+    return sorted(licences, key=lambda found: found[1:])
 
 
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
