@@ -38,15 +38,16 @@ class Settings:
     """Bounds and parameters of the classifier.
 
     ``max_examples`` labelled texts at most are used, chosen by a hash of their
-    id, and ``max_terms`` terms. A term must occur in ``least_share`` of a class,
-    be ``least_ratio`` times as frequent there as in the other class, and reach
-    ``least_chi2``; rare terms would only recall single texts and their copies.
+    id, and ``max_terms`` terms. A term must occur in ``least_count`` examples,
+    be ``least_ratio`` times as frequent in one class as in the other, and reach
+    ``least_chi2``. The count does not grow with the examples, so more labels
+    bring rarer insults; terms below it would only recall single texts.
     """
 
     max_examples: int = 20_000
     max_terms: int = 4_000
     least_chi2: float = 20.0
-    least_share: float = 0.02
+    least_count: int = 5
     least_ratio: float = 10.0
     neighbours: int = 15
 
@@ -168,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
             texts.mapInArrow(count, "term string, toxic long, clean long")
             .groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where((c + d > 0) & (a + b > 2) & F.greatest(a / toxic, b / clean).__ge__(settings.least_share))
+            .where((c + d > 0) & (a + b >= settings.least_count))
             .withColumns({"chi2": chi2, "ratio": F.greatest(ratio, 1 / ratio)})
             .where((F.col("chi2") >= settings.least_chi2) & (F.col("ratio") >= settings.least_ratio))
             .orderBy(F.desc("chi2"), "term")
