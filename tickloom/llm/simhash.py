@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrow import lower_ascii, utf8_rows
+from tickloom.llm.arrow import extended, lower_ascii, utf8_rows
 from tickloom.llm.components import connected_components
 from tickloom.session import cut_lineage
 
@@ -272,8 +272,17 @@ def drop_near_duplicates(
     """Keep one document of every group of near duplicates, the one with the smallest id.
 
     Rows without an id cannot be told apart and all stay, as do rows that
-    share the id that is kept.
+    share the id that is kept. Where an id is repeated with other texts, only
+    the texts that are near copies go.
     """
     groups = near_duplicates(docs, doc_id, text, words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id), F.col("fingerprint").alias("__fingerprint")).distinct()
+    place, names = docs.columns.index(text), [*docs.columns, "__fingerprint"]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([fingerprint(t, words) for t in utf8_rows(batch.column(place))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values.view(np.int64))], names)
+
+    marked = docs.mapInArrow(mark, extended(docs.schema, __fingerprint="long"))
+    return marked.join(dropped, [doc_id, "__fingerprint"], "left_anti").select(docs.columns)
