@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tickloom.llm import (
     exact_dedup,
     licences,
+    line_dedup,
     mixing,
     packing,
     page_text,
+    ranked_search,
     repeated_text,
     secret_scan,
     simhash,
@@ -122,3 +124,14 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most words with each benchmark item, to judge whether it has leaked."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), most=10)
+
+
+def without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that other documents share."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
