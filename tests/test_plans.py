@@ -71,11 +71,13 @@ def test_alert_messages(spark):
     assert got == ["BUY signal for A.X at 12.35"]
 
 
-def test_sweep_does_not_depend_on_how_sets_are_grouped(spark, sf0001):
+def test_accounts_do_not_depend_on_the_other_sets(spark, sf0001):
     bars = q.feed_bars(spark, sf0001)
     params = read_table(spark, sf0001, "strategy_params")
-    rows = lambda n: sorted(map(tuple, sw.sweep(bars, params, sw.backtest_metrics, sw.METRIC_FIELDS, n).collect()))
-    assert rows(64) == rows(5)
+    parts = [params.where(F.col("strategy_id") % 3 == part) for part in range(3)]
+    rows = lambda sets: sorted(map(tuple, sw.accounts(bars, sets).collect()), key=repr)
+    assert rows(params) == sorted((row for part in parts for row in rows(part)), key=repr)
+    assert rows(params.limit(0)) == []
 
 
 def test_sweep_trades_match_the_ledger_at_looser_thresholds(spark, sf0001):
@@ -102,7 +104,7 @@ def test_sweep_trades_match_the_ledger_at_looser_thresholds(spark, sf0001):
 
 def test_walk_forward_uses_only_the_year_before(spark, sf0001):
     bars, params = q.feed_bars(spark, sf0001), read_table(spark, sf0001, "strategy_params")
-    runs = sw.sweep(bars, params, sw.yearly_returns, sw.YEAR_FIELDS).toPandas()
+    runs = sw.yearly_returns(sw.accounts(bars, params, yearly=True), params).toPandas()
     scores = runs.groupby(["year", "strategy_id"]).total_return.mean().round(8)
     rows = {r.year: r for r in q.walk_forward_selection(spark, sf0001).collect()}
     years = sorted(runs.year.unique())

@@ -157,12 +157,13 @@ def csv_strategy_run(raw_lines: DataFrame, initial_cash: float = ALL_IN_CASH) ->
 
 def strategy_parameter_sweep(bars: DataFrame, params: DataFrame) -> DataFrame:
     """Backtest every parameter set on every ticker; metrics per (strategy, ticker)."""
-    return sw.sweep(bars, params, sw.backtest_metrics, sw.METRIC_FIELDS)
+    return sw.backtest_metrics(sw.accounts(bars, params), params)
 
 
 def trade_attribution(bars: DataFrame, params: DataFrame) -> DataFrame:
     """Closed trades of every multi-factor set by the rules that opened and closed them."""
-    trades = sw.sweep(bars, params.where(F.col("kind") == "multi_factor"), sw.closed_trades, sw.TRADE_FIELDS)
+    sets = params.where(F.col("kind") == "multi_factor")
+    trades = sw.closed_trades(sw.accounts(bars, sets), bars, sets)
     return trades.groupBy("strategy_id", "entry_rule", "exit_rule").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count_if(F.col("pnl") > 0).alias("n_wins"),
@@ -178,7 +179,7 @@ def walk_forward_selection(spark: SparkSession, bars: DataFrame, params: DataFra
     it. The scores are written below ``out_dir``, since choosing a set and
     looking up how it did both read them.
     """
-    runs = sw.sweep(bars, params, sw.yearly_returns, sw.YEAR_FIELDS)
+    runs = sw.yearly_returns(sw.accounts(bars, params, yearly=True), params)
     runs.groupBy("year", "strategy_id").agg(
         F.round(F.avg("total_return"), 8).alias("score"), F.count(F.lit(1)).alias("n_tickers")
     ).write.parquet(f"{out_dir}/scores")
