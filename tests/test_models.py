@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as bf
 from tickloom.models import direction as dm
 from tickloom.models import features as fx
 from tickloom.models import scoring as sg
@@ -190,3 +191,68 @@ def test_auc_matches_pairwise_count_on_many_scores(spark):
     pos, neg = p[y == 1], p[y == 0]
     want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     assert dm.auc(df).first().auc == pytest.approx(want)
+
+
+def _plain_features(bars):
+    """The 17 features of one ticker's bars by plain loops."""
+    close, high, low = (bf.as_list(bars[c]) for c in ("close", "high", "low"))
+    volume, n = bf.as_list(bars.volume), len(bars)
+    back = lambda k: [close[i] / close[i - k] - 1 if i >= k and close[i - k] else None for i in range(n)]
+    frames = [slice(i - 19, i + 1) if i >= 19 else None for i in range(n)]
+    bands = [None if f is None else (np.mean(close[f]), np.std(close[f])) for f in frames]
+    typical = [None if h is None or lo is None else (h + lo + c) / 3 for h, lo, c in zip(high, low, close)]
+    returns, obv = back(1), []
+    for i in range(n):
+        obv.append((obv[-1] if i else 0) + (-volume[i] if i and close[i] < close[i - 1] else volume[i]))
+    macd, signal = bf.macd(close)
+    return {
+        "rsi": bf.rsi_wilder(close), "macd": macd, "macd_signal": signal, "sma_20": bf.sma(close, 20), "sma_50": bf.sma(close, 50),
+        "ema_12": bf.ema(close, 12), "ema_26": bf.ema(close, 26), "atr": bf.atr(high, low, close),
+        "bb_upper": [b and b[0] + 2 * b[1] for b in bands], "bb_lower": [b and b[0] - 2 * b[1] for b in bands],
+        "bb_width": [b and 4 * b[1] / c for b, c in zip(bands, close)],
+        "vwap": [
+            None if f is None or None in typical[f] or not sum(volume[f]) else np.dot(typical[f], volume[f]) / sum(volume[f]) for f in frames
+        ],
+        "obv": obv, "vol_ratio": [None if f is None or not sum(volume[f]) else v / np.mean(volume[f]) for f, v in zip(frames, volume)],
+        "return_1d": returns, "return_5d": back(5),
+        "volatility_20d": [None if f is None or None in returns[f] else np.std(returns[f], ddof=1) * 252**0.5 for f in frames],
+    }
+
+
+def test_features_and_training_rows_match_plain_loops(spark, sf001):
+    bars = q.feed_bars(spark, sf001).toPandas().sort_values(["ticker", "ts"])
+    found = q.engineer_features(spark, sf001).toPandas().sort_values(["ticker", "ts"])
+    assert list(found.columns) == ["ticker", "ts", *fx.FEATURES] and len(found) == len(bars)
+    keys = {}
+    for ticker, own in bars.groupby("ticker"):
+        features, got = _plain_features(own), found[found.ticker == ticker]
+        for name, expected in features.items():
+            for a, b in zip(bf.as_list(got[name]), expected, strict=True):
+                assert bf.close_enough(a, b, 1e-8), (ticker, name, a, b)
+        closes, days = list(own.close), list(own.ts)
+        for i in range(len(own) - 1):  # the last bar has no label
+            if all(values[i] is not None for values in features.values()):
+                keys[ticker, days[i]] = int(closes[i + 1] > closes[i])
+    rows = q.training_set(spark, sf001)
+    assert {(r.ticker, r.ts): r.label for r in rows.select("ticker", "ts", "label").collect()} == keys
+    profile = fx.dataset_profile(rows).first()
+    up = sum(keys.values()) / len(keys)
+    assert profile.asDict() == {
+        "n_rows": len(keys), "n_tickers": len({t for t, _ in keys}), "first_ts": min(d for _, d in keys), "last_ts": max(d for _, d in keys),
+        "share_up": pytest.approx(up), "share_down": pytest.approx(1 - up),
+    }
+    assert fx.dataset_profile(rows.limit(0)).collect() == []
+
+
+def test_validation_folds_on_a_small_case(spark):
+    """Ten rows a day on twelve days; the first feature tells the label, but on the last two days it tells the opposite."""
+    rows = []
+    for day in range(12):
+        for i in range(10):
+            label = (i + day) % 2
+            told = label if day < 10 else 1 - label
+            rows.append((f"T{i}", dt.datetime(2024, 1, 1) + dt.timedelta(days=day), label, *([told - 0.5] + [0.1 * i] * 16)))
+    train = spark.createDataFrame(rows, "ticker string, ts timestamp, label int, " + ", ".join(f"{f} double" for f in fx.FEATURES))
+    prep = dm.Prepared(train, train, train.limit(0), fx.FEATURES, None, {})
+    found = {(r.model, r.fold): r[2:] for r in dm.cross_validate(prep, QUICK, kinds=("logistic", "gradient_boosting")).collect()}
+    assert found == {(kind, fold): (20 * fold, 20, 1.0 if fold < 5 else 0.0) for kind in ("logistic", "gradient_boosting") for fold in range(1, 6)}

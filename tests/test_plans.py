@@ -1,8 +1,11 @@
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as bf
 from tickloom.operators import metrics as mt
 from tickloom.operators import sweep as sw
 from tickloom.plans import jobs
@@ -115,3 +118,22 @@ def test_walk_forward_uses_only_the_year_before(spark, sf0001):
         assert (row.train_return, row.test_return) == (pytest.approx(before.max()), pytest.approx(scores[year][row.strategy_id]))
         assert row.best_return == pytest.approx(scores[year].max())
         assert row.n_tickers == runs[runs.year == year].ticker.nunique()
+
+
+def test_user_strategy_equals_a_plain_macd_loop(spark, sf001):
+    bars = q.feed_bars(spark, sf001).toPandas().sort_values(["ticker", "ts"])
+    found = _by_ticker(q.custom_strategy_backtest(spark, sf001))
+    assert set(found) == set(bars.ticker)
+    for ticker, own in bars.groupby("ticker"):
+        close = list(own.close)
+        line, signal = ([bf.r8(v) for v in side] for side in bf.macd(close))
+        enter, leave = [bf.gt(a, b) for a, b in zip(line, signal)], [bf.lt(a, b) for a, b in zip(line, signal)]
+        actions, state = bf.ledger(close, enter, leave, 1e6, 0.5, stop=0.08)
+        equity = pd.Series([cash + shares * price for (cash, shares), price in zip(state, close)])
+        returns, profits = equity.pct_change().dropna(), [a[3] for a in actions if a[1] == "SELL"]
+        row = found[ticker]
+        assert (row.strategy, row.n_sells) == ("macd_crossover", len(profits))
+        assert row.final_value == pytest.approx(equity.iloc[-1]) and row.total_return == pytest.approx(equity.iloc[-1] / 1e6 - 1)
+        assert row.max_drawdown == pytest.approx((equity / equity.cummax() - 1).min())
+        assert row.win_rate == pytest.approx(np.mean([p > 0 for p in profits]) if profits else 0)
+        assert row.sharpe == pytest.approx(returns.mean() * 252 / (returns.std() * 252**0.5) if returns.std() > 0 else 0)

@@ -91,3 +91,12 @@ def test_reports_over_the_landed_tables(spark, sf0001):
     tickers = read_table(spark, sf0001, "instruments").where("in_universe").select("ticker").distinct().count()
     assert 0 < q.return_correlations(spark, sf0001).count() <= tickers * (tickers - 1) // 2
     assert {r.split for r in q.symbol_order_split(spark, sf0001).select("split").distinct().collect()} <= {"train", "test"}
+
+
+def test_report_lines_per_ticker(spark):
+    metrics = "total_return, annualized_return, volatility, sharpe, max_drawdown, win_rate, avg_win, avg_loss".split(", ")
+    rows = [("A", 0.12345, 0.1, 0.2, 1.23456, -0.05555, 0.5, 0.01, -0.02), ("B", 0.0, None, 0.0, 0.0, 0.0, 0.0, None, None)]
+    report = mt.performance_report(spark.createDataFrame(rows, "ticker string, " + ", ".join(f"{m} double" for m in metrics)))
+    text = {(r.ticker, r.metric): r.text for r in report.collect()}
+    assert len(text) == 16 and text["B", "avg_win"] is None
+    assert [text["A", m] for m in ("total_return", "sharpe_ratio", "max_drawdown", "avg_loss")] == ["12.35%", "1.235", "-5.56%", "-2.00%"]

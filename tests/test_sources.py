@@ -253,3 +253,24 @@ def test_merge_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypa
     assert fm.merge_deliveries(spark, feed, store) == 1
     assert closes() == [("A", 1.7), ("B", 1.4)]
     assert fm.merge_deliveries(spark, feed, store) == 0
+
+
+def test_summary_tables_are_rewritten_but_not_by_an_empty_log(spark, tmp_path):
+    typed = spark.createDataFrame([("SELL", 10.0), ("SELL", -4.0), ("SELL", 1.5), ("BUY", 0.0)], "action string, pnl double")
+    pnl, ratio = f"{tmp_path}/pnl", f"{tmp_path}/ratio"
+    for rows in (typed.limit(1), typed, typed.limit(0)):
+        tl.refresh_summaries(rows, pnl, ratio)
+    assert [tuple(r) for r in spark.read.parquet(pnl).collect()] == [(7.5, 2, 1)]
+    assert [tuple(r) for r in spark.read.parquet(ratio).collect()] == [(2, 1, 0.6667)]
+
+
+def test_latest_day_passes_over_days_without_a_usable_bar(spark):
+    """Made-up deliveries: the last usable bar lies 100 days before the newest, broken ones."""
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [("A", day(0), 1.0, 10, 1, day(1)), ("A", day(3), 1.0, 10, 1, day(4)), ("A", day(103), 1.0, 10, 1, day(104)), ("A", day(103), None, 10, 2, day(105))]
+    feed = spark.createDataFrame(
+        [(t, ts, c, c, c, c, v, i, at) for t, ts, c, v, i, at in rows],
+        "ticker string, ts timestamp, open double, high double, low double, close double, volume bigint, fetch_id bigint, fetched_at timestamp",
+    )
+    assert fd.latest_day(feed) == day(3)
+    assert fd.latest_day(feed.where("close is null")) is None and fd.latest_day(feed.limit(0)) is None

@@ -47,8 +47,8 @@ def is_true(c: Column) -> Column:
 
 
 def fixed_text(c: str | Column, places: int) -> Column:
-    """Number as text with exactly ``places`` decimals, half away from zero."""
-    return F.format_string(f"%.{places}f", F.round(col(c), places))
+    """Number as text with exactly ``places`` decimals, half away from zero; NULL stays NULL."""
+    return F.when(col(c).isNotNull(), F.format_string(f"%.{places}f", F.round(col(c), places)))
 
 
 def annualize_dev(c: str | Column, periods: int = TRADING_DAYS) -> Column:

@@ -66,7 +66,7 @@ def watch_list_bars(feed: DataFrame, instruments: DataFrame, as_of=None, months:
     of a kept day wins.
     """
     if as_of is None:
-        as_of = fd.clean_feed_bars(feed).agg(F.max("ts")).first()[0]
+        as_of = fd.latest_day(feed)
     end = F.lit(as_of).cast("timestamp")
     start = F.timestamp_add("MONTH", F.lit(-months), end)
     universe = instruments.filter(F.col("in_universe")).select("ticker").distinct()

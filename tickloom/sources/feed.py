@@ -10,6 +10,7 @@ deliveries are bounded by its trading days.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,19 @@ def clean_feed_bars(feed: DataFrame, tickers: Sequence[str] | None = None) -> Da
     return latest_deliveries(_restrict(feed, tickers)).filter("usable").select(*BAR_COLUMNS)
 
 
+def latest_day(feed: DataFrame) -> dt.datetime | None:
+    """The last day with a usable bar; only the newest days are read unless none of them has one."""
+    first, newest = feed.agg(F.min("ts"), F.max("ts")).first()
+    days = 7
+    while newest is not None:
+        since = newest - dt.timedelta(days=days)
+        found = clean_feed_bars(feed.where(F.col("ts") > F.lit(since))).agg(F.max("ts")).first()[0]
+        if found is not None or since < first:
+            return found
+        days *= 4
+    return None
+
+
 def trailing_months(bars: DataFrame, months: int) -> DataFrame:
     """Keep each ticker's bars within ``months`` calendar months of its latest bar."""
     from pyspark.sql import Window
