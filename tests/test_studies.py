@@ -251,3 +251,13 @@ def test_stored_summaries_replace_only_their_days(spark, sf0001):
     for part in (days[:8], days[6:]):  # two days come again
         price_profile.store_summaries(prints.where(F.to_date("ts").isin(part)), path)
     assert sorted(map(tuple, price_profile.volume_price_profile(spark.read.parquet(path)).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_capital_in_use_by_counting_open_positions(spark, sf001):
+    trips = q.round_trips(spark, sf001).toPandas()
+    found = portfolio.capital_in_use(q.round_trips(spark, sf001).withColumn("strategy", F.lit("x")), ["strategy"]).collect()
+    assert {r.ts for r in found} == set(trips.entry_ts) | set(trips.exit_ts.dropna())
+    for row in found:
+        held = trips[(trips.entry_ts <= row.ts) & ~(trips.exit_ts <= row.ts)]
+        assert (row.n_positions, row.capital) == (len(held), pytest.approx((held.quantity * held.entry_price).sum(), abs=1e-3))
+    assert studies.capital_in_use(spark, sf001).select("strategy").distinct().count() >= 1

@@ -99,3 +99,21 @@ def sharpe_confidence(returns: DataFrame, days: DataFrame) -> DataFrame:
     if not len(calendar):
         return returns.sparkSession.createDataFrame([], schema)
     return returns.select("strategy_id", F.unix_micros("ts").alias("day"), "ret").groupBy("strategy_id").applyInArrow(measure, schema)
+
+
+def capital_in_use(round_trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Positions open at the same time and what was paid for them, after every day on which that changed.
+
+    An entry adds its cost on its day and the exit takes it away again, so no
+    position is compared with another.
+    """
+    cost = F.col("quantity") * F.col("entry_price")
+    opened = F.struct(F.col("entry_ts").alias("ts"), F.lit(1).alias("positions"), cost.alias("capital"))
+    closed = F.struct(F.col("exit_ts").alias("ts"), F.lit(-1).alias("positions"), (-cost).alias("capital"))
+    changes = round_trips.select(*keys, F.inline(F.array(opened, closed))).where("ts is not null")
+    daily = changes.groupBy(*keys, "ts").agg(F.sum("positions").alias("positions"), F.sum("capital").alias("capital"))
+    so_far = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = F.sum("positions").over(so_far)
+    return daily.select(
+        *keys, "ts", positions.alias("n_positions"), F.when(positions > 0, F.round(F.sum("capital").over(so_far), 4)).otherwise(0.0).alias("capital")
+    )

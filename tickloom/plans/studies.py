@@ -8,10 +8,13 @@ together, what a strategy's results are worth.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.operators import groups, market, patterns, portfolio, price_profile, regimes, sweep, venues
+from tickloom.operators import bursts, groups, market, patterns, portfolio, price_profile, regimes, sweep, venues
 from tickloom.operators.indicators import with_returns
+from tickloom.operators.ledger import round_trips, trades
 from tickloom.plans.queries import feed_bars, return_correlations
+from tickloom.plans.strategies import all_in_ledger, risk_managed_ledger
 from tickloom.session import read_table, scratch_path
 
 
@@ -66,3 +69,16 @@ def volume_price_profile(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "price-summaries")
     price_profile.store_summaries(read_table(spark, root, "trade_prints"), path)
     return price_profile.volume_price_profile(spark.read.parquet(path))
+
+
+def trading_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of trading in each ticker and how its price moved in them, to see where orders were split up or news broke."""
+    return bursts.trading_bursts(read_table(spark, root, "trade_prints"))
+
+
+def capital_in_use(spark: SparkSession, root: str) -> DataFrame:
+    """How many positions each built-in strategy holds at once and the capital they tie up, to size the account."""
+    bars = feed_bars(spark, root)
+    ledgers = {"multi_factor": risk_managed_ledger(bars), "rsi_trend": all_in_ledger(bars)}
+    trips = [round_trips(trades(ledger)).withColumn("strategy", F.lit(name)) for name, ledger in ledgers.items()]
+    return portfolio.capital_in_use(trips[0].unionByName(trips[1]), ["strategy"])
