@@ -15,6 +15,7 @@ they do not count on containers around the largest body of text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -36,6 +37,15 @@ LEFT_OUT_MARKS = frozenset(
     "cookies consent disqus footer login menu nav navbar navigation newsletter notice popup promo promotion related replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: Those that also occur in the names of ordinary sections, such as "related-work" or "share-price",
+#: and words of layout that may stand beside them where they do mark an element.
+ORDINARY_MARKS = frozenset("banner comment comments complementary consent login menu notice promotion related replies search share sharing social".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box btn button buttons col column container content entries entry form header icon icons inner item items left link "
+    "links list main module news page panel post posts right row section site text title top wrap wrapper".split()
+)
+#: Elements whose id often is their own text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that do not break a line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup "
@@ -61,6 +71,37 @@ LINKED, LEAST_LINKS = 0.1, 3
 MARKED = 0.1
 
 
+def marks_of(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marks in an element's class, id and role; an ordinary word counts only by itself or among words of layout."""
+    found = set()
+    for key, value in attrs:
+        if value and (key in ("class", "role") or key == "id" and tag not in HEADINGS):
+            for name in value.lower().split():
+                words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+                marks = words & LEFT_OUT_MARKS
+                if marks - ORDINARY_MARKS or words <= LEFT_OUT_MARKS | LAYOUT_WORDS:
+                    found |= marks
+    return found
+
+
+class _Tags(list):
+    """The tags of open elements, outermost first, and how often each is among them."""
+
+    def __init__(self, tags: tuple[str, ...] = ()) -> None:
+        super().__init__(tags)
+        self.number = Counter(tags)
+
+    def append(self, tag: str) -> None:
+        super().append(tag)
+        self.number[tag] += 1
+
+    def end(self, tag: str) -> None:
+        """Close the innermost element of this tag and what is open inside it."""
+        while (last := self.pop()) != tag:
+            self.number[last] -= 1
+        self.number[tag] -= 1
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     """An open container or list, and what is known of the text directly in it."""
@@ -72,20 +113,17 @@ class _Element:
     mark: tuple | None = None  #: what a marked container shares with others of its kind
     inside: bool = False  #: in an article or main element
     told: bool = False  #: a heading, article or main element speaks for its text
+    base: _Element | None = None  #: the nearest element that is no list, if it is not this one
     plain: int = 0
     linked: int = 0
     links: int = 0
 
     def region(self) -> tuple[_Element, bool]:
         """The element whose text is kept or dropped together with this one's, and whether it is smoothed apart."""
-        if self.tag != "article" and self.links >= LEAST_LINKS and self.linked > self.plain:
+        own = self.tag == "article" or self.article and self.tag in LISTS  # sources at the end of an article belong to it
+        if not own and self.links >= LEAST_LINKS and self.linked > self.plain:
             return self, True
-        if self.article:
-            return self.article, True
-        region = self
-        while region.tag in LISTS and region.parent:
-            region = region.parent
-        return region, False
+        return (self.article, True) if self.article else (self.base or self, False)
 
 
 class _Lines(HTMLParser):
@@ -96,8 +134,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, float, int, _Element]] = []
         self.text: list[str] = []
         self.tags, self.linked, self.in_link = 0, 0, False
-        self.left_out: list[str] = []  # the element being left out and what is open inside it
-        self.open = [_Element("")]
+        self.left_out = _Tags()  # the element being left out and what is open inside it
+        self.open, self.open_tags = [_Element("")], _Tags(("",))
         self.marked: list[_Element] = []
 
     def end_line(self) -> None:
@@ -119,17 +157,17 @@ class _Lines(HTMLParser):
                 if not follows and tag not in VOID and (tag not in INLINE or tag == self.left_out[0]):
                     self.left_out.append(tag)
                 return
-            self.left_out = []
+            self.left_out = _Tags()
         if tag not in INLINE:
             self.end_line()
         around = self.open[-1]
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())} & LEFT_OUT_MARKS
+        marks = marks_of(tag, attrs)
         hidden = any(k == "hidden" for k, _ in attrs)
         if tag not in VOID and tag not in ("html", "body", "main") and (
             tag in LEFT_OUT or hidden or marks and tag not in CONTAINERS or tag == "header" and not around.inside
         ):
             self.end_line()
-            self.left_out = [tag]
+            self.left_out = _Tags((tag,))
         elif tag in CONTAINERS or tag in LISTS:
             element = _Element(tag, around, around.article, around.marked, None, around.inside or tag in ("article", "main"), around.told)
             if tag == "form" or marks and tag not in ("body", "main"):
@@ -140,7 +178,9 @@ class _Lines(HTMLParser):
             if tag == "article":
                 element.article = element.article or element
             element.told |= tag == "main" or tag == "article" and not marks & COMMENT_MARKS
+            element.base = (around.base or around) if tag in LISTS else None
             self.open.append(element)
+            self.open_tags.append(tag)
         elif tag == "h1":
             around.told = True
         elif tag == "a":
@@ -149,20 +189,21 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        names = [element.tag for element in self.open]
+        is_open = self.open_tags.number[tag] > 0
         if self.left_out:
-            if tag in self.left_out:
-                del self.left_out[len(self.left_out) - 1 - self.left_out[::-1].index(tag) :]
+            if self.left_out.number[tag]:
+                self.left_out.end(tag)
                 return
-            if tag not in names and not (self.left_out[0] == "li" and tag in ("ol", "ul")):
+            if not is_open and not (self.left_out[0] == "li" and tag in ("ol", "ul")):
                 return
-            self.left_out = []  # the element around it ends
+            self.left_out = _Tags()  # the element around it ends
         if tag not in INLINE:
             self.end_line()
-        if tag == "a" or tag in names:
+        if tag == "a" or is_open:
             self.in_link = False
-        if tag in names:
-            del self.open[len(names) - 1 - names[::-1].index(tag) :]
+        if is_open:
+            self.open_tags.end(tag)
+            del self.open[len(self.open_tags) :]
 
     def handle_data(self, data: str) -> None:
         if not self.left_out:
