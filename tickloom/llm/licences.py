@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +23,28 @@ from tickloom.llm.arrow import utf8_rows
 _GNU = r"(?:.* )?is free software you can redistribute it and or modify it under the terms of (?:version (?P<w>[\d.]+) of )?the gnu "
 _FSF = r"general public license(?:.*? version (?P<v>\d[\d.]*).*| .*|)"
 _DATED = r"version (?P<v>[\d.]+)(?: \d+)? [a-z]+ \d{4}.*"
-#: Identifiers of known sentences and patterns of their normalised text; a group named v is the version.
-SENTENCES = {
-    "apache-notice": r"(?:this \w+ is )?licensed under the apache license,? version (?P<v>[\d.]+)(?: the license)?.*",
-    "mit-notice": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit license.*",
-    "bsd-notice": r"(?:this \w+ is )?(?:released|licensed|distributed) under the (?:terms of the )?(?:bsd|(?P<v>[234]) clause bsd) license.*",
-    "gpl-notice": r"(?:this \w+ is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu general public license,? version (?P<v>[\d.]+).*",
-    "lgpl-notice": r"(?:this \w+ is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu lesser general public license,? version (?P<v>[\d.]+).*",
-    "mpl-notice": r"this source code form is subject to the terms of the mozilla public license v (?P<v>[\d.]+).*",
-    "cc-by-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by (?P<v>[\d.]+).*",
-    "cc-by-sa-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by sa (?P<v>[\d.]+).*",
-    "cc-by-nc-notice": r"(?:this \w+ is )?licensed under (?:a )?cc by nc (?P<v>[\d.]+).*",
+#: How people name licences.
+NAMES = {
+    "apache": r"(?:apache(?: software)?)",
+    "mit": r"(?:mit|expat)",
+    "bsd": r"(?:(?P<w>[234]) clause )?(?:new |revised |modified |simplified )?bsd",
+    "gpl": r"(?:gnu )?(?:gpl|general public)",
+    "lgpl": r"(?:gnu )?(?:lgpl|(?:lesser|library) general public)",
+    "agpl": r"(?:gnu )?(?:agpl|affero general public)",
+    "mpl": r"(?:mpl|mozilla public)",
+    "epl": r"(?:epl|eclipse public)",
+    "isc": r"isc",
+    "cc-by": r"(?:a )?(?:cc by|creative commons attribution)",
+    "cc-by-sa": r"(?:a )?(?:cc by sa|creative commons attribution share ?alike)",
+    "cc-by-nc": r"(?:a )?(?:cc by nc|creative commons attribution non ?commercial)",
+}
+_UNDER = r"(?:.* )?(?:released|licensed|distributed|available|published|provided|covered|offered) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
+_VERSION = r"(?: licen[sc]e)?(?: (?:version |v )?(?P<v>\d+(?:\.\d+)*)(?: clause)?)?"
+_NOTICES = {f"{name}-notice": rf"{_UNDER}{known}{_VERSION}(?: (?!by |sa |nc |nd |share|non).*)?" for name, known in NAMES.items()}
+_FIELDS = {f"{name}-field": rf"(?:the )?licen[sc]e (?:is )?(?:the )?{known}{_VERSION}(?: licen[sc]e| only| or later)?" for name, known in NAMES.items()}
+#: Identifiers of known sentences and patterns of their normalised text; groups named v and w are the version.
+SENTENCES = _NOTICES | _FIELDS | {
+    "mpl-exhibit": r"this source code form is subject to the terms of the mozilla public license v (?P<v>[\d.]+).*",
     "asf-notice": r"(?:the asf|.* foundation) licenses this file to you under the apache license version (?P<v>[\d.]+).*",
     "apache-title": rf"apache license {_DATED}",
     "apache-body": r"license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9.*",
@@ -44,25 +55,21 @@ SENTENCES = {
     "lgpl-header": _GNU + "(?:lesser|library) " + _FSF,
     "lgpl-title": rf"gnu (?:lesser|library) general public license {_DATED}",
     "lgpl-body": r"(?:as used herein )?this license refers to version (?P<v>[\d.]+) of the gnu lesser general public license.*",
-    "agpl-notice": r"(?:this \w+ is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu affero general public license,? version (?P<v>[\d.]+).*",
     "agpl-header": _GNU + "affero " + _FSF,
     "agpl-title": rf"gnu affero general public license {_DATED}",
     "agpl-body": r"this license refers to version (?P<v>[\d.]+) of the gnu affero general public license",
     "terms-end": r"end of terms and conditions.*",
     "mpl-title": r"mozilla public license version (?P<v>[\d.]+)",
     "mpl-body": r"(?:[\d.]+ )?covered software means source code form to which the initial contributor has attached the notice in exhibit a.*",
-    "epl-notice": r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?(?P<v>[\d.]+).*",
+    "epl-exhibit": r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?(?P<v>[\d.]+).*",
     "epl-title": r"eclipse public license (?:v |version )?(?P<v>[\d.]+)",
     "epl-body": r"the accompanying program is provided under the terms of this eclipse public license.*",
-    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that .*",
+    "isc-grant": r"(?:.* )?permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that .*",
     "cc0-notice": r"to the extent possible under law .* (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights to .*",
     "cc0-title": r"(?:creative commons )?cc 0 (?P<v>[\d.]+) universal.*",
     "unlicense-start": r"this is free and unencumbered software released into the public domain",
     "unlicense-grant": r"anyone is free to copy modify publish use compile sell or distribute this software .*",
-    "cc-by-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution (?P<v>[\d.]+).*",
-    "cc-by-sa-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution share ?alike (?P<v>[\d.]+).*",
-    "cc-by-nc-name": r"(?:this \w+ is )?licensed under (?:a |the )?creative commons attribution non ?commercial (?P<v>[\d.]+).*",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
+    "mit-grant": r"(?:.* )?permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "no-warranty": r"the software is provided as is without warranty of any kind.*",
     "bsd-source": r".*redistributions of source code must retain the above copyright notice.*",
@@ -78,33 +85,37 @@ def _parts(*names: str) -> list[tuple[str, ...]]:
 
 #: Licences and the sentences that make them up, in order.
 RULES = {
-    "MIT": [("mit-grant", "mit-condition", "no-warranty"), ("mit-grant", "mit-condition"), ("mit-notice",)],
+    "MIT": [("mit-grant", "mit-condition", "no-warranty"), ("mit-grant", "mit-condition"), ("mit-grant", "no-warranty")],
     "BSD-3-Clause": [("bsd-source", "bsd-binary", "bsd-endorse")],
     "BSD-2-Clause": [("bsd-source", "bsd-binary")],
-    "BSD": [("bsd-notice",)],
+    "BSD": [],
     "Apache": [*_parts("apache-title", "apache-body", "terms-end", "apache-notice"), ("asf-notice",)],
-    "GPL": [*_parts("gpl-title", "gpl-body", "terms-end", "gpl-header"), *_parts("gpl-title", "gpl-2-body", "terms-end", "gpl-header"), ("gpl-notice",)],
-    "LGPL": [*_parts("lgpl-title", "lgpl-body", "terms-end", "lgpl-header"), ("lgpl-notice",)],
-    "AGPL": [*_parts("agpl-title", "agpl-body", "terms-end", "agpl-header"), ("agpl-notice",)],
-    "MPL": _parts("mpl-title", "mpl-body", "mpl-notice"),
-    "EPL": [*_parts("epl-title", "epl-body"), ("epl-notice",)],
-    "ISC": [("isc-grant",)],
+    "GPL": [*_parts("gpl-title", "gpl-body", "terms-end", "gpl-header"), *_parts("gpl-title", "gpl-2-body", "terms-end", "gpl-header")],
+    "LGPL": _parts("lgpl-title", "lgpl-body", "terms-end", "lgpl-header"),
+    "AGPL": _parts("agpl-title", "agpl-body", "terms-end", "agpl-header"),
+    "MPL": _parts("mpl-title", "mpl-body", "mpl-exhibit"),
+    "EPL": [*_parts("epl-title", "epl-body"), ("epl-exhibit",)],
+    "ISC": [("isc-grant", "no-warranty"), ("isc-grant",)],
     "CC0": _parts("cc0-title", "cc0-notice"),
     "Unlicense": _parts("unlicense-start", "unlicense-grant"),
-    "CC-BY": [("cc-by-notice",), ("cc-by-name",)],
-    "CC-BY-SA": [("cc-by-sa-notice",), ("cc-by-sa-name",)],
-    "CC-BY-NC": [("cc-by-nc-notice",), ("cc-by-nc-name",)],
+    "CC-BY": [],
+    "CC-BY-SA": [],
+    "CC-BY-NC": [],
 }
+for _name in NAMES:
+    RULES[{"apache": "Apache"}.get(_name, _name.upper())] += [(f"{_name}-notice",), (f"{_name}-field",)]
 
 _PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 _ORDERED = sorted(((rule, licence) for licence, rules in RULES.items() for rule in rules), key=lambda r: -len(r[0]))
 #: Words of which every known sentence has one.
-_HINT = re.compile(r"licen[sc]|permission|redistribution|warranty|endorse|copyright|public domain|terms and conditions|anyone is free|cc0|covered software", re.IGNORECASE)
+_HINT = re.compile(r"licen[sc]|gpl|\bcc.by|creative commons|\bbsd\b|permission|redistribution|warranty|endorse|copyright|public domain|terms and conditions|anyone is free|cc0|covered software", re.IGNORECASE)
 #: A sentence ends at a mark before white space, but not in "v. 2", or at a line without words; notices stand on lines of their own.
 _SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|(?<=\bv)\.|\n(?![^\w\n]*\n))+[.!?]*")
-#: How known sentences over several lines begin, and how many lines they take at most.
-_OPENING = re.compile(r"(?:.* )?is free software|permission (?:is hereby|to use)|licensed|this (?:\w+ (?:is|and the)|source code)|the asf|to the extent|redistrib|(?:gnu|apache|mozilla|eclipse) .*license")
-MOST_LINES = 12
+#: How known sentences over several lines begin.
+_OPENING = re.compile(
+    r"(?:.* )?(?:is free software|permission (?:is hereby|to use)|licensed|(?:released|distributed|available|published|provided) under)|licen[sc]e |"
+    r"this (?:\w+ (?:is|and the)|source code)|the asf|to the extent|redistrib|(?:gnu|apache|mozilla|eclipse) .*license"
+)
 _SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
@@ -125,20 +136,24 @@ def sentence_id(sentence: str) -> tuple[str, str] | None:
     return None
 
 
-def known_lines(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Known sentences that start on a line of their own among lines without full stops, and where they lie."""
-    lines, at, i = text.split("\n"), 0, 0
-    while i < len(lines):
-        taken, found = 1, sentence_id(lines[i])
-        if not found and _OPENING.match(normalised(lines[i])):
-            taken = min(MOST_LINES, len(lines) - i)
-            if not (found := sentence_id("\n".join(lines[i : i + taken]))):
-                taken = 1
-        part = "\n".join(lines[i : i + taken])
-        if found:
-            yield *found, at + len(part) - len(part.lstrip()), at + len(part.rstrip())
-        at += len(part) + 1
-        i += taken
+def known_lines(text: str) -> list[tuple[str, str, int, int]]:
+    """Known sentences that start on a line of their own among lines without full stops, and where they lie.
+
+    Such a sentence ends before the next line that can begin one.
+    """
+    lines = text.split("\n")
+    starts = [i for i, line in enumerate(lines) if _OPENING.match(normalised(line)) or sentence_id(line)]
+    offsets = [0, *accumulate(len(line) + 1 for line in lines)]
+    found = []
+    for i, end in zip(starts, [*starts[1:], len(lines)]):
+        part = "\n".join(lines[i:end])
+        alone = sentence_id(lines[i])
+        known = sentence_id(part) or alone
+        if known == alone:  # the lines that follow add nothing
+            part = lines[i]
+        if known:
+            found.append((*known, offsets[i] + len(part) - len(part.lstrip()), offsets[i] + len(part.rstrip())))
+    return found
 
 
 def find_licences(text: str) -> list[tuple[str, int, int]]:
@@ -150,10 +165,10 @@ def find_licences(text: str) -> list[tuple[str, int, int]]:
         sentence, at = match.group(), match.start()
         if not _HINT.search(sentence):
             continue
-        if found := sentence_id(sentence):
-            known.append((*found, at + len(sentence) - len(sentence.lstrip()), at + len(sentence.rstrip())))
-        else:
-            known += [(name, version, at + start, at + end) for name, version, start, end in known_lines(sentence)]
+        parts = known_lines(sentence) if "\n" in sentence.strip() else []
+        if not parts and (found := sentence_id(sentence)):
+            parts = [(*found, len(sentence) - len(sentence.lstrip()), len(sentence.rstrip()))]
+        known += [(name, version, at + start, at + end) for name, version, start, end in parts]
     licences, i = [], 0
     while i < len(known):
         for rule, licence in _ORDERED:
