@@ -1,10 +1,10 @@
-"""Drop lines that many documents share, moving hashes and bitmaps instead of text.
+"""Drop lines that many documents share, comparing hashes instead of text.
 
 Every line is hashed once, and the hashes are stored with their document and
 position. They are then partitioned by ranges of the hash and sorted by document
 and position, so that one pass over each partition meets a line's documents from
 the largest id down: the first keeps the line, the others lose it. What returns
-to the documents is a bitmap of the lines each one keeps.
+is a bitmap of the lines that each document keeps, which its text meets once.
 
 A line that fills a large share of the corpus would weigh down one range. The few
 such hashes are found first and settled by an aggregate with partial sums; their
