@@ -43,12 +43,15 @@ def test_default_parameter_sets_reproduce_the_built_in_backtests(spark, sf001):
 
 def test_csv_run_reports_failed_files(spark, sf001):
     raw = read_table(spark, sf001, "bar_files")
-    out = q.csv_strategy_run(spark, sf001)
+    broken = raw.agg(F.min("file_name")).first()[0]
+    bad_date = (F.col("file_name") == broken) & (F.col("line_no") == 9)  # corrupted for the test
+    raw = raw.withColumn("raw_date", F.when(bad_date, "31/12/2024").otherwise(F.col("raw_date")))
+    out = jobs.csv_strategy_run(raw)
     failed = {r.file_name for r in bfiles.failed_files(raw).collect()}
     rows = {r.file_name: r for r in out.collect()}
     total = rows.pop(None)
     assert total.status == "total"
-    assert {f for f, r in rows.items() if r.status == "error"} == failed
+    assert broken in failed and {f for f, r in rows.items() if r.status == "error"} == failed
     assert all(r.cash_profit is None for f, r in rows.items() if r.status == "error")
     ok = [r for r in rows.values() if r.status == "ok"]
     assert total.n_trades == sum(r.n_trades for r in ok)
