@@ -522,7 +522,7 @@ def _final_run(spark: SparkSession, root: str):
     key = (spark.sparkContext.applicationId, root, _feed_state(spark, root))
     if key not in _RUNS:
         for old in [k for k in _RUNS if k[:2] == key[:2]]:  # the feed has changed since
-            _RUNS.pop(old).prep.stored.unpersist()
+            _RUNS.pop(old).release()
         _RUNS[key] = dm.train_all(feed_bars(spark, root), with_cv=False)
     return _RUNS[key]
 
