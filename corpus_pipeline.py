@@ -4,6 +4,9 @@ Toxic documents go, one document stays of every group of equal and then of
 near-equal texts, the sources are mixed to their target weights, and what the
 mix takes is tokenised and packed. Every stage reads all that the one before it
 kept, from a table, so a lost executor never costs more than one stage's tasks.
+
+A null text counts as empty and is packed as a lone end mark if it is kept. An
+empty table of documents gives an empty result.
 """
 
 from __future__ import annotations
