@@ -76,6 +76,13 @@ def multi_factor_signal(df: DataFrame, oversold: float = 30.0, overbought: float
     return df.withColumn("signal", F.when(long, 1).when(short, -1).otherwise(0).cast("int"))
 
 
+def volatility_scale(target_vol: float = 0.15, vol_floor: float = 0.05) -> F.Column:
+    """How far a position shrinks for a volatile ticker: 1 up to the target volatility, or without any."""
+    return F.coalesce(
+        F.least(F.lit(1.0), F.lit(target_vol) / F.greatest(F.col("volatility"), F.lit(vol_floor))), F.lit(1.0)
+    )
+
+
 def position_size(
     df: DataFrame,
     portfolio_value: float = 1_000_000.0,
@@ -90,9 +97,7 @@ def position_size(
     f = min(1, target / max(volatility, floor)), f = 1 without volatility.
     """
     strength = F.abs(F.col("signal").cast("double"))
-    scale = F.coalesce(
-        F.least(F.lit(1.0), F.lit(target_vol) / F.greatest(F.col("volatility"), F.lit(vol_floor))), F.lit(1.0)
-    )
+    scale = volatility_scale(target_vol, vol_floor)
     raw = F.try_divide(F.lit(portfolio_value * fraction) * strength * scale, F.col("close") * F.lit(1.0 + cost))
     shares = F.when(strength < 0.1, F.lit(0)).otherwise(F.greatest(F.floor(raw), F.lit(0)))
     return df.withColumn("shares", shares.cast("bigint"))

@@ -28,12 +28,12 @@ ACCOUNT = {
 }
 
 
-def with_shared_indicators(bars: DataFrame) -> DataFrame:
-    """The indicators that all sets use, rounded for comparison."""
+def with_shared_indicators(bars: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The indicators that all sets use, rounded for comparison, beside the columns to ``carry``."""
     rsi = ind.with_rsi_wilder(
         ind.with_vwap(ind.with_bollinger(ind.with_rsi_simple(bars, name="rsi_simple"))), name="rsi_wilder"
     )
-    return rsi.select("ticker", "ts", "close", *[cmp_value(name).alias(name) for name in SHARED_INDICATORS])
+    return rsi.select("ticker", "ts", "close", *carry, *[cmp_value(name).alias(name) for name in SHARED_INDICATORS])
 
 
 def _rules(p: Row) -> tuple[str, str]:
@@ -62,15 +62,15 @@ def _account(close: np.ndarray, ts: np.ndarray, p: dict, enter: np.ndarray, leav
     }
 
 
-def with_flags(bars: DataFrame, sets: list[Row]) -> DataFrame:
-    """Every bar with the flags of all sets: whether their entry and exit rules hold."""
+def with_flags(bars: DataFrame, sets: list[Row], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every bar with the flags of all sets: whether their entry and exit rules hold; columns to ``carry`` stay."""
     lengths = sorted({n for p in sets for n in (p["sma_short"], p["sma_long"]) if n and n > 0})
-    shared = with_shared_indicators(bars).withColumn("n_bars", F.row_number().over(series_window("ticker", "ts")))
+    shared = with_shared_indicators(bars, carry).withColumn("n_bars", F.row_number().over(series_window("ticker", "ts")))
     means = {n: cmp_value(F.avg("close").over(trailing("ticker", "ts", n))) for n in lengths}
     averaged = shared.select("*", *[F.when(F.col("n_bars") >= n, mean).alias(f"sma_{n}") for n, mean in means.items()])
     rules = [_rules(p) for p in sets]
     flags = [F.expr(f"array({', '.join(side)})").alias(name) for name, side in zip(("enter", "leave"), zip(*rules))]
-    return averaged.select("ticker", "ts", "close", *flags)
+    return averaged.select("ticker", "ts", "close", *carry, *flags)
 
 
 def accounts(bars: DataFrame, params: DataFrame, yearly: bool = False) -> DataFrame:

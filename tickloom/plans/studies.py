@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import bursts, groups, market, patterns, portfolio, price_profile, regimes, sweep, venues
+from tickloom.models import yearly
+from tickloom.operators import as_known, bursts, groups, market, patterns, portfolio, price_profile, regimes, shared_account, sweep, venues
 from tickloom.operators.indicators import with_returns
 from tickloom.operators.ledger import round_trips, trades
 from tickloom.plans.queries import feed_bars, return_correlations
@@ -82,3 +83,22 @@ def capital_in_use(spark: SparkSession, root: str) -> DataFrame:
     ledgers = {"multi_factor": risk_managed_ledger(bars), "rsi_trend": all_in_ledger(bars)}
     trips = [round_trips(trades(ledger)).withColumn("strategy", F.lit(name)) for name, ledger in ledgers.items()]
     return portfolio.capital_in_use(trips[0].unionByName(trips[1]), ["strategy"])
+
+
+def signals_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's signal from the deliveries that had arrived by then, to show which ones nobody could have acted on."""
+    return as_known.signals_as_known(read_table(spark, root, "daily_bars"))
+
+
+def shared_account_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every parameter set as one account over all tickers, day by day; its trades are written as a ledger beside it."""
+    days, ledger = scratch_path(spark, "shared-accounts"), scratch_path(spark, "shared-account-trades")
+    shared_account.shared_accounts(feed_bars(spark, root), read_table(spark, root, "strategy_params")).write.parquet(days)
+    accounts = spark.read.parquet(days)
+    accounts.select("strategy_id", "ts", F.inline("trades")).write.parquet(ledger)
+    return accounts.drop("trades")
+
+
+def model_driven_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Trading on the direction model's predictions, refitted each year on what was known before it."""
+    return yearly.model_driven_backtest(feed_bars(spark, root), scratch_path(spark, "yearly-rows"))
