@@ -2,16 +2,18 @@
 
 Known forms are assignments to telling names, access keys and long hexadecimal
 numbers. For everything else two Markov models of character pairs are compared:
-one learnt from random strings, one from ordinary identifiers. A string whose
-log-likelihood under the first exceeds that under the second by enough per
-character is reported too.
+one learnt from random strings, one from the ordinary strings of all documents. A
+string whose log-likelihood under the first exceeds that under the second by enough
+per character is reported too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: The kinds of findings, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
-#: Strings that the models judge, and the identifiers they learn from.
+#: Strings that the models judge, and the ordinary ones they learn from: names, paths and words, or parts of them.
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_-]{7,}")
+_ORDINARY = re.compile(r"[A-Za-z0-9]{4,}")
+#: Which ASCII codes are letters or digits; separators say nothing about chance.
+_WORD = np.array([chr(code).isalnum() for code in range(128)])
 #: Alphabets of the random samples: hexadecimal, letters and digits, and base 64.
 _ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
 _ALPHABETS += (_ALPHABETS[1] + "+/", _ALPHABETS[1][:26] + "0123456789")
@@ -42,13 +46,29 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def pair_model(samples: Iterable[str]) -> np.ndarray:
-    """Log-probabilities of each ASCII character after another, with one added to every count."""
-    counts = np.ones((128, 128))
-    for sample in samples:
-        codes = np.frombuffer(sample.encode("ascii", "ignore"), np.uint8)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+def overlaps(known: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A test of whether a range overlaps any finding, in logarithmic time."""
+    spans = sorted((start, end) for _, start, end in known)
+    starts, reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reached[before - 1] > start
+
+    return test
+
+
+def pair_counts(strings: list[str]) -> np.ndarray:
+    """How often each letter or digit follows another in the strings, as a matrix by ASCII code."""
+    codes = np.frombuffer(" ".join(strings).encode("ascii", "replace"), np.uint8).astype(np.int64)
+    counts = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+    return counts * _WORD[:, None] * _WORD
+
+
+def pair_model(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each letter or digit after another, with one added to every count; 0 for other characters."""
+    counts = (counts + 1.0) * _WORD[:, None] * _WORD
+    return np.log(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)), out=np.zeros_like(counts), where=counts > 0)
 
 
 @dataclass(frozen=True)
@@ -65,47 +85,50 @@ class RandomnessModel:
 
     def findings(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Random-looking strings that no known form covers; they must mix letters and digits."""
-        found = []
+        found, is_known = [], overlaps(known)
         for match in _STRING.finditer(text):
             start, end, string = *match.span(), match.group()
-            if any(a < end and start < b for _, a, b in known) or not re.search(r"\d", string) or not re.search(r"[A-Za-z]", string):
+            if is_known(start, end) or not re.search(r"\d", string) or not re.search(r"[A-Za-z]", string):
                 continue
             if self.score(string) > self.threshold:
                 found.append(("random", start, end))
         return found
 
 
-def fit(docs: DataFrame, text: str = "text", sample_rows: int = 2000, samples: int = 20_000, threshold: float = 0.5, seed: int = 5) -> RandomnessModel:
+def fit(docs: DataFrame, text: str = "text", samples: int = 20_000, threshold: float = 0.5, seed: int = 5) -> RandomnessModel:
     """Learn the two models from labelled strings.
 
-    Ordinary identifiers come from ``sample_rows`` different texts, chosen by
-    their hash, outside known secrets; random strings are the known secrets'
-    values there and ``samples`` generated ones. At most ``samples`` strings of
-    each side are fetched.
+    Ordinary strings are those of all documents outside known secrets, each
+    counted once a text. Random ones are ``samples`` generated strings and the
+    known secrets' values, which together weigh no more than the generated ones.
+    Tasks return sums by pair of characters, whose number is fixed.
     """
-    texts = docs.select(F.col(text).alias("text")).where("text is not null").withColumn("order", F.xxhash64("text"))
-    last = texts.select("order").distinct().orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
-    chosen = texts.where(F.col("order") <= F.lit(last)).select("text")  # hashes alone are sorted, texts stay in place
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, 128, 128), np.int64)
         for batch in batches:
-            found = {(False, "")}
-            for text in (t.decode() for t in utf8_rows(batch.column(0))):
-                known = known_secrets(text)
-                found |= {(True, text[a:b].split("=")[-1].strip(" \"'")) for _, a, b in known}
-                words = (m for m in _IDENTIFIER.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in known))
-                found |= {(False, m.group()) for m in words}
-            secret, string = zip(*sorted(found), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(secret), pa.array(string)], ["secret", "string"])
-
-    labelled = chosen.mapInArrow(strings, "secret boolean, string string").distinct()
-    rows = [labelled.where(side).orderBy(F.xxhash64("string"), "string").limit(samples).collect() for side in ("not secret", "secret")]
-    ordinary, secret = ([r["string"] for r in side] for side in rows)
-    rng = np.random.default_rng(seed)
+            ordinary, secret = [], []
+            for content in (t.decode() for t in utf8_rows(batch.column(0))):
+                known = known_secrets(content)
+                is_known = overlaps(known)
+                secret += [re.split("[=:]", content[a:b])[-1].strip(" \"'") for _, a, b in known]
+                ordinary += {m.group() for m in _ORDINARY.finditer(content) if not known or not is_known(*m.span())}
+            totals += np.stack([pair_counts(ordinary), pair_counts(secret)])
+        pairs = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(totals.ravel()[pairs])], ["pair", "n"])
+
+    sums = docs.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    totals = np.zeros(2 * 128 * 128)
+    for row in sums.collect():  # at most one row per pair of characters and side
+        totals[row["pair"]] = row["n"]
+    ordinary, secret = totals.reshape(2, 128, 128)
+    rng, drawn = np.random.default_rng(seed), []
     for alphabet in _ALPHABETS:
-        drawn = rng.integers(0, len(alphabet), (samples // len(_ALPHABETS), 32))
-        secret += ["".join(row) for row in np.array(list(alphabet))[drawn]]
-    return RandomnessModel(pair_model(secret) - pair_model(ordinary), threshold)
+        places = rng.integers(0, len(alphabet), (samples // len(_ALPHABETS), 32))
+        drawn += ["".join(row) for row in np.array(list(alphabet))[places]]
+    random = pair_counts(drawn)
+    random = random + secret * min(1.0, random.sum() / max(1.0, secret.sum()))
+    return RandomnessModel(pair_model(random) - pair_model(ordinary), threshold)
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

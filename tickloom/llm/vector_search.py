@@ -1,6 +1,7 @@
 """Nearest vectors by inner product with a vantage-point tree in every shard.
 
-Vectors are dealt into shards. Each shard adds one coordinate that brings all
+Vectors are dealt into shards, and a shard's tree is built once: the task that
+holds it lets all queries stream past. Each shard adds one coordinate that brings all
 its vectors to equal length; the largest inner product then belongs to the
 smallest distance, and the triangle inequality holds. A tree node halves its
 vectors by their distance from one of them, the vantage point. Queries go down
@@ -10,13 +11,15 @@ far times ``reach``: at one the search is exact, below one it skips more.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard, queries compared with a shard at a time, and vectors in a leaf.
-SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 8192, 256
+#: Components in a full shard (32 MB), vectors below which a shard is not split to occupy more cores, and vectors in a leaf.
+SHARD_VALUES, LEAST_ROWS, LEAF_ROWS = 1 << 22, 2048, 256
 #: Rounding error of distances, as a share of the vectors' length: roots of differences keep half the digits.
 ROUNDING = 1e-6
 
@@ -74,8 +77,8 @@ class VantageTree:
         return ids, scores
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = pa.concat_arrays([c.flatten() for c in column.chunks]).to_numpy(zero_copy_only=False)
+def _matrix(column: pa.Array) -> np.ndarray:
+    flat = column.flatten().to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(flat.reshape(len(column), -1), np.float64)
 
 
@@ -94,33 +97,44 @@ def nearest(
     precision; equal scores rank by the smaller id. Rows with the query's own
     id are no candidates. Vectors that are null, zero or hold null or
     non-finite components take no part, and only vectors of the same length are
-    compared. Of queries that repeat an id, the smallest vector counts. Every
-    block of queries meets every shard of vectors; no pair of rows is joined.
+    compared. Of queries that repeat an id, the smallest vector counts. An empty
+    table on either side gives an empty result. Every query meets every shard of
+    vectors; no pair of rows is joined.
     """
+    spark = vectors.sparkSession
     fit = [F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")]
-    rows = vectors.select(*fit).where(usable("v") & F.col("id").isNotNull()).withColumn("size", F.size("v"))
-    asked = queries.select(*fit).where(usable("v") & F.col("id").isNotNull()).groupBy("id").agg(F.min("v").alias("v")).withColumn("size", F.size("v"))
-    shards, blocks = -(-rows.count() // SHARD_ROWS) or 1, -(-asked.count() // QUERY_ROWS) or 1
-
-    def dealt(side: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("id", "v"), F.lit(parts)).cast("int")
-        return side.withColumn(own, place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        own = right["id"].to_numpy()
-        tree = VantageTree(left["id"].to_numpy(), _matrix(left["v"]))
-        ids, scores = tree.search(own, _matrix(right["v"]), most, reach)
-        found = np.isfinite(scores)
-        return pa.table({"query_id": np.repeat(own, found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]})
-
-    keys = ["size", "shard", "block"]
-    found = (
-        dealt(rows, "shard", shards, "block", blocks)
-        .groupBy(*keys)
-        .cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy(*keys))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    rows = vectors.select(*fit).where(usable("v") & F.col("id").isNotNull())
+    asked = queries.select(*fit).where(usable("v") & F.col("id").isNotNull()).groupBy("id").agg(F.min("v").alias("v"))
+    count, longest = rows.agg(F.count("*"), F.max(F.size("v"))).first()
+    spread = min(spark.sparkContext.defaultParallelism, -(-count // LEAST_ROWS))
+    shards = max(1, spread, -(-count * (longest or 0) // SHARD_VALUES))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, tree = None, [], None
+        for batch in batches:
+            keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
+            edges = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
+            for start, end in zip([0, *edges], [*edges, batch.num_rows]):
+                if start == end:
+                    continue
+                part, (*own, is_query) = batch.slice(start, end - start), keys[:, start].tolist()
+                if own != shard:
+                    shard, held, tree = own, [], None
+                if not is_query:
+                    held.append((part.column(3).to_numpy(), _matrix(part.column(4))))
+                    continue
+                if held:
+                    tree, held = VantageTree(*(np.concatenate(side) for side in zip(*held))), []
+                if tree is not None:
+                    who = part.column(3).to_numpy()
+                    ids, scores = tree.search(who, _matrix(part.column(4)), most, reach)
+                    found = np.isfinite(scores)
+                    columns = [np.repeat(who, found.sum(axis=1)), ids[found], scores[found]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    dealt = rows.select(F.size("v").alias("size"), F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("asked"), "id", "v")
+    every = asked.select(F.size("v").alias("size"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("asked"), "id", "v")
+    placed = dealt.unionByName(every).repartitionById(shards, F.col("shard")).sortWithinPartitions("size", "shard", "asked")
+    found = placed.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
