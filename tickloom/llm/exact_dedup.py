@@ -9,13 +9,14 @@ search therefore runs in three steps:
    seen several times by one task travels once, with a mark, so a text that
    fills a third of the table costs one entry per task.
 2. Each owner answers with a bitmap of the slots in its range that hold a
-   fingerprint seen more than once. All bitmaps together have a fixed size.
+   fingerprint seen more than once. Slots and owners grow with the table, so few
+   slots are shared by chance and no owner holds more than some million entries.
 3. Tasks keep the texts whose slot is marked. Only those are shuffled and
    grouped by their bytes, which settles equality exactly: a false mark merely
    moves a text that turns out to be alone.
 
-When the marked slots of a very large table fill the bitmap, more texts move;
-the result stays the same.
+All bitmaps together are at most 128 MB. Beyond some ten million rows slots are
+shared more often and more texts move; the result stays the same.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrow import extended, lower_ascii, utf8_rows
 
-#: Slots of the duplicate bitmap, as a power of two: 2**26 bits are 8 MB.
-SLOT_BITS = 26
+#: Slots per row and the most slots of the duplicate bitmap, as powers of two: 2**30 bits are 128 MB.
+SPARE_BITS, MOST_SLOT_BITS = 6, 30
+#: Rows whose fingerprints one owner compares, as a power of two.
+OWNED_BITS = 22
 #: Fingerprints a task gathers before it sends them, which bounds its memory.
 SEND_ROWS = 1 << 20
 
@@ -89,7 +92,7 @@ def _messages(owner_bits: int, found: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _owned_duplicates(owner_bits: int, messages: pa.Table) -> tuple[int, np.ndarray]:
+def _owned_duplicates(owner_bits: int, slot_bits: int, messages: pa.Table) -> tuple[int, np.ndarray]:
     """The owner and its bitmap of slots with a fingerprint that occurs more than once."""
     rows = messages.to_pylist()
     parts = [golomb_decode(r["items"], r["low_bits"], r["high"], r["low"]) for r in rows]
@@ -98,16 +101,18 @@ def _owned_duplicates(owner_bits: int, messages: pa.Table) -> tuple[int, np.ndar
     order = np.argsort(values, kind="stable")
     values, again = values[order], np.concatenate(marks)[order].astype(bool)
     again[1:] |= values[1:] == values[:-1]
-    slots = np.zeros(1 << (SLOT_BITS - owner_bits), np.uint8)
-    slots[(values[again] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = 1
+    slots = np.zeros(1 << (slot_bits - owner_bits), np.uint8)
+    within = np.int64(len(slots) - 1)
+    slots[(values[again] >> np.uint64(64 - slot_bits)).astype(np.int64) & within] = 1
     return rows[0]["owner"], np.packbits(slots)
 
 
-def duplicate_slots(docs: DataFrame, text: str = "text") -> bytes:
-    """The bitmap of hash slots that hold a text occurring more than once, 8 MB at any size."""
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owner_bits = min(16, max(0, (partitions - 1).bit_length()))
+def duplicate_slots(docs: DataFrame, text: str = "text") -> tuple[int, bytes]:
+    """The bitmap of hash slots that hold a text occurring more than once, and its number of slots as a power of two."""
+    size_bits = docs.count().bit_length()
+    slot_bits = min(MOST_SLOT_BITS, max(16, size_bits + SPARE_BITS))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owner_bits = min(slot_bits - 3, max((partitions - 1).bit_length(), size_bits - OWNED_BITS))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -121,28 +126,29 @@ def duplicate_slots(docs: DataFrame, text: str = "text") -> bytes:
             yield _messages(owner_bits, np.concatenate(found))
 
     def answer(messages: pa.Table) -> pa.Table:
-        owner, bitmap = _owned_duplicates(owner_bits, messages)
+        owner, bitmap = _owned_duplicates(owner_bits, slot_bits, messages)
         return pa.table({"owner": pa.array([owner], pa.int32()), "bitmap": pa.array([bitmap.tobytes()], pa.binary())})
 
     sent = docs.select(text).mapInArrow(send, _MESSAGE)
     answers = sent.groupBy("owner").applyInArrow(answer, "owner int, bitmap binary")
-    size = (1 << SLOT_BITS) // 8 >> owner_bits
-    slots = bytearray((1 << SLOT_BITS) // 8)
-    for row in answers.collect():  # fixed size in total, whatever the table's size
+    size = (1 << slot_bits) // 8 >> owner_bits
+    slots = bytearray((1 << slot_bits) // 8)
+    for row in answers.collect():  # bounded in total by the most slots
         slots[row["owner"] * size : (row["owner"] + 1) * size] = row["bitmap"]
-    return bytes(slots)
+    return slot_bits, bytes(slots)
 
 
 def _with_suspicion(docs: DataFrame, text: str) -> DataFrame:
     """Append ``__key``: the normalised text where its slot is marked, else null."""
-    shared = docs.sparkSession.sparkContext.broadcast(duplicate_slots(docs, text))
+    slot_bits, bitmap = duplicate_slots(docs, text)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     place = docs.columns.index(text)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             texts = utf8_rows(batch.column(place))
-            at = (_fingerprints(texts) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            at = (_fingerprints(texts) >> np.uint64(64 - slot_bits)).astype(np.int64)
             marked = (slots[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
             keys = pa.array([lower_ascii(t) if m else None for t, m in zip(texts, marked, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "__key"])
@@ -157,8 +163,8 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     among the equal texts), ``group_size`` (their number), ``kept`` and
     ``text_sha256`` (of the normalised text). A null text counts as empty. A
     null id is smaller than any other. Rows that repeat both id and text count
-    in the group's size and are all marked like their first. Other columns are
-    ignored; an empty table gives an empty result.
+    in the group's size, and one of them is kept. Other columns are ignored; an
+    empty table gives an empty result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -168,6 +174,7 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.string())], ["doc_id", "text_sha256"])
 
     digests = rows.mapInArrow(digest, extended(rows.select("doc_id").schema, text_sha256="string"))
+    rows_by_text = digests.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("copies"))
     groups = (
         _with_suspicion(rows, "text")
         .where("__key is not null")
@@ -178,11 +185,13 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
-    return digests.join(groups, "text_sha256", "left").select(
+    joined = rows_by_text.join(groups, "text_sha256", "left")
+    each = joined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return each.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        (F.col("doc_id").eqNullSafe(keep_id) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
     )
 
