@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from tickloom.models import direction as dm
 from tickloom.models import features as fx
+from tickloom.models import logistic
 from tickloom.models import scoring as sg
+from tickloom.models import trees
 from tickloom.plans import queries as q
 
 # Small ensembles: these tests exercise the machinery, not the model sizes.
@@ -256,3 +258,28 @@ def test_validation_folds_on_a_small_case(spark):
     prep = dm.Prepared(train, train, train.limit(0), fx.FEATURES, None, {})
     found = {(r.model, r.fold): r[2:] for r in dm.cross_validate(prep, QUICK, kinds=("logistic", "gradient_boosting")).collect()}
     assert found == {(kind, fold): (20 * fold, 20, 1.0 if fold < 5 else 0.0) for kind in ("logistic", "gradient_boosting") for fold in range(1, 6)}
+
+
+def test_logistic_fit_needs_few_passes_over_nearly_collinear_inputs(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=600)
+    x = np.column_stack([base, base + 1e-3 * rng.normal(size=600), 1e4 * rng.normal(size=600)])
+    y = (rng.random(600) < 1 / (1 + np.exp(-base))).astype(int)
+    rows = spark.createDataFrame([(int(b), 1.0, *map(float, a)) for a, b in zip(x, y)], "label int, weight double, a double, b double, c double")
+    model = logistic.fit(rows, ["a", "b", "c"], fx.scaling_stats(rows, ["a", "b", "c"]), max_iter=15)
+    error = 1 / (1 + np.exp(-x @ model.coefficients - model.intercept)) - y
+    slope = error @ x + model.coefficients  # zero at the optimum
+    assert np.abs(slope / [1, 1, 1e4]).max() < 1e-5 and abs(error.sum()) < 1e-5
+
+
+@pytest.mark.parametrize("rows_per_subtree", [500_000, 300])
+def test_deep_forest_learns_a_chessboard(spark, monkeypatch, rows_per_subtree):
+    """No single split of a chessboard helps; trees begun level by level and trees grown in one task both learn it."""
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", rows_per_subtree)
+    x = np.random.default_rng(2).random((3000, 2))
+    y = (np.floor(x * 4).sum(axis=1) % 2).astype(int)
+    rows = spark.createDataFrame([(i, int(b), *map(float, a)) for i, (a, b) in enumerate(zip(x, y))], "i int, label int, a double, b double")
+    old, new = rows.where("i < 2400").drop("i"), rows.where("i >= 2400").drop("i")
+    found = trees.deep_forest_probabilities(old, new, ["a", "b"], 20, 30, (1.0, 1.0), 2400, 42).collect()
+    assert len(found) == 600
+    assert np.mean([(r.probability_up > 0.5) == r.label for r in found]) > 0.9

@@ -12,7 +12,6 @@ import time
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +53,7 @@ def score_latest_bars(model: PipelineModel, bars: DataFrame, watched: DataFrame)
     complete = F.lit(True)
     for name in fx.FEATURES:
         complete = complete & F.col(name).isNotNull()
-    up = F.when(complete, vector_to_array("probability")[1])
+    up = F.when(complete, F.col("probability")[1])
     scored = model.transform(latest).select("ticker", "ts", "close", up.alias("probability_up"))
     return scored.withColumn("prediction", (F.col("probability_up") > 0.5).cast("int"))
 

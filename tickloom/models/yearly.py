@@ -6,7 +6,6 @@ began, so its account could have been run at the time.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +31,9 @@ def yearly_probabilities(rows: DataFrame, settings: direction.Settings = directi
             continue
         train = direction.with_class_weight(known.coalesce(max(1, -(-count // settings.rows_per_partition)))).persist()
         stats = features.scaling_stats(train)
-        model = direction.estimator("logistic", features.FEATURES, count, False, settings, stats).fit(train)
+        model = direction.fit_logistic(train, features.FEATURES, settings, stats)
         train.unpersist()
-        up = F.when(complete, vector_to_array("probability")[1])
+        up = F.when(complete, F.col("probability")[1])
         of_year = model.transform(rows.where(F.year("ts") == year))
         scored.append(of_year.select("ticker", "ts", "close", up.alias("probability_up")))
     if not scored:
