@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.models.yearly import model_driven_backtest
 from tickloom.operators.as_known import last_known, signals_as_known
 from tickloom.operators.indicators import with_volatility
-from tickloom.operators.shared_account import follow, shared_accounts
+from tickloom.operators.shared_account import bars_in_play, follow, shared_accounts
 from tickloom.operators.signals import trend_exit_condition
 from tickloom.plans import queries as q
 from tickloom.plans.strategies import multi_factor_strategy, rsi_trend_strategy
@@ -165,3 +165,11 @@ def test_yearly_models_know_nothing_of_later_years(spark, sf0001):
                 cash, shares = cash + shares * r.close, 0
         accounts[ticker] = cash, shares
         assert (r.shares, r.equity) == (shares, pytest.approx(cash + shares * r.close, abs=1e-4))
+
+
+def test_only_bars_in_play_reach_the_accounts(spark):
+    """The first set may hold from the fourth day to the sixth and on the last one; the second never enters."""
+    enter, leave = [0, 0, 0, 1, 0, 0, 0, 0, 1], [0, 1, 0, 0, 0, 1, 0, 1, 1]
+    rows = [("A", dt.datetime(2024, 1, 1 + i), 10.0, 1.0, [bool(e), False], [bool(x), True]) for i, (e, x) in enumerate(zip(enter, leave))]
+    flagged = spark.createDataFrame(rows, "ticker string, ts timestamp, close double, scale double, enter array<boolean>, leave array<boolean>")
+    assert sorted((r.number, r.ts.day) for r in bars_in_play(flagged, 2).collect()) == [(0, 4), (0, 5), (0, 6), (0, 9)]

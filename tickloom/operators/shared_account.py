@@ -1,9 +1,11 @@
 """One account per parameter set that trades all tickers from the same cash.
 
 What an account can buy depends on every trade before it, so its days must be
-followed in order. Indicators and rules are Spark columns. Each account's bars
-reach one task sorted by day and stream through it; it holds a day's bars and the
-open positions, never the history. Accounts run side by side.
+followed in order. Indicators and rules are Spark columns, and so is the choice of
+the bars that can matter to an account: those on which it may buy, and those after
+them up to the next exit. They reach one task sorted by day and stream through it;
+it holds a day's bars and the open positions, never the history. Accounts run side
+by side.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import series_window
 from tickloom.operators.indicators import with_volatility
 from tickloom.operators.signals import volatility_scale
 from tickloom.operators.sweep import KINDS, with_flags
@@ -62,6 +65,21 @@ def follow(days: Iterable[tuple[int, list[tuple]]], p: dict) -> Iterator[dict]:
         }
 
 
+def bars_in_play(flagged: DataFrame, n_sets: int) -> DataFrame:
+    """For each set the bars on which its account may buy or hold the ticker, given the flags of all sets."""
+    earlier = series_window("ticker", "ts").rowsBetween(Window.unboundedPreceding, -1)
+    live = []
+    for number in range(n_sets):
+        enter, leave = F.col("enter")[number], F.col("leave")[number]
+        # A ticker can be held only if its last bar with a rule that held was one to enter.
+        may_hold = F.last(F.when(enter | leave, enter), ignorenulls=True).over(earlier)
+        live.append(F.when(enter | may_hold, F.struct(F.lit(number).alias("number"), enter.alias("enter"), leave.alias("leave"))))
+    chosen = flagged.select("ts", "ticker", "close", "scale", F.array(*live).alias("sets"))
+    return chosen.select("ts", "ticker", "close", "scale", F.explode(F.array_compact("sets")).alias("set")).select(
+        "set.number", "ts", "ticker", "close", "scale", "set.enter", "set.leave"
+    )
+
+
 def shared_accounts(bars: DataFrame, params: DataFrame) -> DataFrame:
     """Every parameter set's account after each day on which any ticker has a bar, with the day's ``trades``.
 
@@ -78,8 +96,10 @@ def shared_accounts(bars: DataFrame, params: DataFrame) -> DataFrame:
     if not sets:
         return bars.sparkSession.createDataFrame([], schema)
     flagged = with_flags(with_volatility(bars).withColumn("scale", volatility_scale()), sets, carry=("scale",))
-    each = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.lit(len(sets) - 1)).alias("number"), "enter", "leave"))
-    rows = flagged.select("ts", "ticker", "close", "scale", each.alias("set")).select("set.number", "ts", "ticker", "close", "scale", "set.enter", "set.leave")
+    rows = bars_in_play(flagged, len(sets))
+    # A row without a ticker stands for the day itself, so that days without such bars are reported too.
+    days = bars.select("ts").distinct().select(F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))).alias("number"), "ts")
+    rows = rows.unionByName(days, allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.timestamp("us", "UTC")
@@ -98,7 +118,7 @@ def shared_accounts(bars: DataFrame, params: DataFrame) -> DataFrame:
 
         done: list[dict] = []
         for number, own in groupby(bars_in_order(), itemgetter(0)):
-            by_day = ((ts, [bar[2:] for bar in day]) for ts, day in groupby(own, itemgetter(1)))
+            by_day = ((ts, [bar[2:] for bar in day if bar[2] is not None]) for ts, day in groupby(own, itemgetter(1)))
             for day in follow(by_day, settings[number]):
                 done.append({"strategy_id": settings[number]["strategy_id"], **day})
                 if len(done) == _BATCH_DAYS:
