@@ -283,3 +283,49 @@ def test_deep_forest_learns_a_chessboard(spark, monkeypatch, rows_per_subtree):
     found = trees.deep_forest_probabilities(old, new, ["a", "b"], 20, 30, (1.0, 1.0), 2400, 42).collect()
     assert len(found) == 600
     assert np.mean([(r.probability_up > 0.5) == r.label for r in found]) > 0.9
+
+
+def _noisy_rows(spark, n, seed):
+    x = np.random.default_rng(seed).random((n, 3))
+    return spark.createDataFrame([(int(a + b > 1), float(a), float(b), float(c)) for a, b, c in x], "label int, a double, b double, c double")
+
+
+def test_boosted_trees_of_several_samples_equal_separate_fits(spark):
+    samples = [(_noisy_rows(spark, n, n), n) for n in (300, 500)]
+    together = trees.fit_boosted(samples, ["a", "b", "c"], 5, 3, 0.1)
+    for sample, model in zip(samples, together, strict=True):
+        (alone,) = trees.fit_boosted([sample], ["a", "b", "c"], 5, 3, 0.1)
+        found, expected = ([r.probability[1] for r in m.transform(sample[0]).collect()] for m in (model, alone))
+        assert found == pytest.approx(expected, abs=1e-9)
+        labels = [r.label for r in sample[0].collect()]
+        assert np.mean([(p > 0.5) == y for p, y in zip(found, labels)]) > 0.85
+
+
+def test_validation_boosts_all_folds_in_the_same_passes(spark, prep, monkeypatch):
+    grow, samples = trees.grow_boosted, []
+    monkeypatch.setattr(trees, "grow_boosted", lambda data, width, models, *size: samples.append(models) or grow(data, width, models, *size))
+    assert dm.cross_validate(prep, QUICK, kinds=("gradient_boosting",)).where("accuracy is not null").count() == 5
+    assert samples == [5]
+
+
+@pytest.mark.parametrize("width", [1, 4, 5])
+def test_sums_by_bin_tell_rows_and_residuals_apart(width):
+    rng = np.random.default_rng(width)
+    columns = rng.integers(0, trees.BINS, (width, 40_000), np.uint8)
+    node, residual = rng.integers(0, 4, 40_000), rng.uniform(-1, 1, 40_000)
+    row, one = trees._units(40_000)
+    found = trees._by_bin(columns, node, 4, row + np.rint(residual * one))
+    count = np.rint(found / row)
+    for i in range(width):
+        cell = node * trees.BINS + columns[i]
+        assert (count[i].ravel() == np.bincount(cell, minlength=4 * trees.BINS)).all()
+        assert ((found[i] - count[i] * row) / one).ravel() == pytest.approx(np.bincount(cell, residual, 4 * trees.BINS), abs=1e-2)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 9])
+def test_leaves_by_whole_columns_equal_those_row_by_row(depth):
+    rng = np.random.default_rng(depth)
+    bins = rng.integers(0, trees.BINS, (500, 6), np.uint8)
+    feature, last_left = rng.integers(0, 6, 2**depth - 1), rng.integers(0, trees.BINS, 2**depth - 1, np.uint8)
+    expected = trees.Trees(feature[None], last_left[None], np.zeros((1, 2**depth))).leaves(bins, 0, depth)
+    assert (trees._leaf_of(np.ascontiguousarray(bins.T), feature, last_left, depth) == expected).all()
