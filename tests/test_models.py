@@ -329,3 +329,44 @@ def test_leaves_by_whole_columns_equal_those_row_by_row(depth):
     feature, last_left = rng.integers(0, 6, 2**depth - 1), rng.integers(0, trees.BINS, 2**depth - 1, np.uint8)
     expected = trees.Trees(feature[None], last_left[None], np.zeros((1, 2**depth))).leaves(bins, 0, depth)
     assert (trees._leaf_of(np.ascontiguousarray(bins.T), feature, last_left, depth) == expected).all()
+
+
+def test_a_training_run_fits_only_the_models_asked_for(prep, monkeypatch):
+    fit, fitted = dm.fit, []
+    monkeypatch.setattr(dm, "fit", lambda kind, *rest: fitted.append(kind) or fit(kind, *rest))
+    run = dm.TrainingRun(prep, QUICK)
+    assert list(run.fit("gradient_boosting")) == fitted == ["gradient_boosting"]
+    assert {r.model for r in run.scores.select("model").distinct().collect()} == set(dm.MODELS)
+    assert sorted(fitted) == sorted(dm.MODELS)
+
+
+def test_a_boosted_tree_equals_one_grown_by_plain_search(spark):
+    """Counting one of two siblings must give the splits and leaves that counting both gives."""
+    rows = _noisy_rows(spark, 700, 9)
+    (model,) = trees.fit_boosted([(rows, 700)], ["a", "b", "c"], 1, 3, 0.1)
+    edges, _ = model._read()
+    data = rows.toPandas()
+    bins, y = trees.to_bins([data[c].to_numpy() for c in "abc"], edges), data.label.to_numpy()
+    share = y.mean()
+    expected = np.full(700, np.log(share / (1 - share)))
+
+    def grow(own, depth):
+        residual = y[own] - share
+        if depth == 3:
+            expected[own] += 0.1 * residual.sum() / (len(own) * share * (1 - share))
+            return
+        best, side = 1e-12, np.ones(len(own), bool)
+        for feature in range(3):
+            for last in range(trees.BINS - 1):
+                left = bins[own, feature] <= last
+                if 0 < left.sum() < len(own):
+                    gain = residual[left].sum() ** 2 / left.sum() + residual[~left].sum() ** 2 / (~left).sum() - residual.sum() ** 2 / len(own)
+                    if gain > best + 1e-9:
+                        best, side = gain, left
+        for part in (own[side], own[~side]):
+            if len(part):
+                grow(part, depth + 1)
+
+    grow(np.arange(700), 0)
+    found = [r.probability[1] for r in model.transform(rows).collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-expected)), abs=1e-4)
