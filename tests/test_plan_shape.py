@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import stack
+from tickloom.models import features as fx
 from tickloom.plans import queries as q
 
 
@@ -74,3 +75,9 @@ def test_ledger_runs_once(spark, sf0001, job):
 
 def test_feed_is_shuffled_once_for_all_features(spark, sf0001):
     assert len(re.findall(r"^\(\d+\) Exchange", _plan(q.engineer_features(spark, sf0001)), re.M)) == 1
+
+
+def test_labels_and_recurrences_of_the_training_set_share_their_orders(spark, sf0001):
+    """Deliveries are sorted once; blocks of rows add one order for the true ranges and one for all other recurrences."""
+    plan = _plan(fx.training_set(q.feed_bars(spark, sf0001)))
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, re.M)) == 3

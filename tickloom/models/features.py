@@ -8,6 +8,8 @@ the driver; rows are never collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ FEATURES = [
 ]
 
 
-def engineer_features(bars: DataFrame, key: str = "ticker", ts: str = "ts") -> DataFrame:
-    """The 17 indicator features on every bar; each NULL where its definition says."""
+def engineer_features(bars: DataFrame, key: str = "ticker", ts: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
+    """The 17 indicator features on every bar, each NULL where its definition says, and the bars' columns ``keep``."""
     df = ind.with_returns(bars, key=key, ts=ts)
     df = ind.with_sma(df, 20, name="sma_20", key=key, ts=ts)
     df = ind.with_sma(df, 50, name="sma_50", key=key, ts=ts)
@@ -36,7 +38,7 @@ def engineer_features(bars: DataFrame, key: str = "ticker", ts: str = "ts") -> D
     df = ind.with_atr(df, key=key, ts=ts)
     df = ind.with_macd(df, key=key, ts=ts, keep_emas=True)
     df = ind.with_rsi_wilder(df, key=key, ts=ts)
-    return df.select(key, ts, *[F.col(c).cast("double").alias(c) for c in FEATURES], "close")
+    return df.select(key, ts, *[F.col(c).cast("double").alias(c) for c in FEATURES], "close", *keep)
 
 
 def with_direction_label(df: DataFrame, key: str = "ticker", ts: str = "ts", last_as_zero: bool = False) -> DataFrame:
@@ -48,7 +50,8 @@ def with_direction_label(df: DataFrame, key: str = "ticker", ts: str = "ts", las
 
 def training_set(bars: DataFrame, key: str = "ticker", ts: str = "ts") -> DataFrame:
     """Rows with all 17 features and a label, all tickers stacked."""
-    df = with_direction_label(engineer_features(bars, key, ts), key, ts)
+    # The label reads only closes: added first, it shares the order in time that the indicators start from.
+    df = engineer_features(with_direction_label(bars, key, ts), key, ts, keep=["label"])
     return df.dropna(subset=FEATURES + ["label"]).select(key, ts, "label", *FEATURES)
 
 

@@ -48,6 +48,13 @@ def block_rows(rates: Sequence[float] | float) -> int:
     return max(size, 1)
 
 
+def _held_block_rows(df: DataFrame, index: str, rates: Sequence[float]) -> int | None:
+    """The length of blocks that ``df`` has already, if it is valid for ``rates``: their order is then used again."""
+    prefix = f"__{index}_blk"
+    sizes = [int(c.removeprefix(prefix)) for c in df.columns if c.startswith(prefix)]
+    return next((s for s in sizes if s * max(rates) <= MAX_EXPONENT and s * min(rates) >= MIN_DECAY), None)
+
+
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -73,7 +80,7 @@ def linear_scans(
         return df
     rates = [-math.log(c) for _, _, c in decaying]
     try:
-        size = block_rows(rates)
+        size = _held_block_rows(df, index, rates) or block_rows(rates)
     except ValueError:
         for spec in decaying:
             df = linear_scans(df, [spec], index, key, ts)
