@@ -370,3 +370,14 @@ def test_a_boosted_tree_equals_one_grown_by_plain_search(spark):
     grow(np.arange(700), 0)
     found = [r.probability[1] for r in model.transform(rows).collect()]
     assert found == pytest.approx(1 / (1 + np.exp(-expected)), abs=1e-4)
+
+
+def test_both_tree_ensembles_use_the_same_bin_limits(spark, sf001, monkeypatch):
+    find, found = trees.bin_edges, []
+    monkeypatch.setattr(trees, "bin_edges", lambda *given: found.append(given) or find(*given))
+    run = dm.TrainingRun(dm.prepare(q.feed_bars(spark, sf001), QUICK), QUICK)
+    models = run.fit("random_forest", "gradient_boosting")
+    assert len(found) == 1
+    limits = [models[kind].stages[-1]._read()[0] for kind in ("random_forest", "gradient_boosting")]
+    assert (limits[0] == limits[1]).all()
+    run.release()
