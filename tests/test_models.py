@@ -372,6 +372,18 @@ def test_a_boosted_tree_equals_one_grown_by_plain_search(spark):
     assert found == pytest.approx(1 / (1 + np.exp(-expected)), abs=1e-4)
 
 
+def test_a_boosting_pass_has_one_task_for_each_core(spark, monkeypatch):
+    for name in ("BLOCK_ROWS", "PARTITION_ROWS", "BOOSTING_ROWS"):
+        monkeypatch.setattr(trees, name, 10)
+    grow, tasks = trees.grow_boosted, []
+    monkeypatch.setattr(trees, "grow_boosted", lambda data, *size: tasks.append(data.getNumPartitions()) or grow(data, *size))
+    rows, cores = _noisy_rows(spark, 1000, 4), spark.sparkContext.defaultParallelism
+    trees.fit_boosted([(rows, 1000)], ["a", "b", "c"], 1, 1, 0.1)
+    monkeypatch.setattr(trees, "MOST_BOOSTING_ROWS", 1000 // (2 * cores))
+    trees.fit_boosted([(rows, 1000)], ["a", "b", "c"], 1, 1, 0.1)
+    assert tasks[0] <= cores < tasks[1]
+
+
 def test_both_tree_ensembles_use_the_same_bin_limits(spark, sf001, monkeypatch):
     find, found = trees.bin_edges, []
     monkeypatch.setattr(trees, "bin_edges", lambda *given: found.append(given) or find(*given))
